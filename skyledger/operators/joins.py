@@ -1,0 +1,21 @@
+"""Join helpers: broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a dimension or calendar side may have to be shipped whole to every executor.
+# Beyond it the join falls back to a shuffled join that Spark plans on its own.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def checked_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
+    """Return `side` with a broadcast hint if it holds at most `max_rows` rows, else unchanged.
+
+    `bound` may be a cheaper frame with at least as many rows as `side` (for example the input of a
+    deduplication); its count is used instead of computing `side` twice.
+    """
+    probe = bound if bound is not None else side
+    n = probe.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side

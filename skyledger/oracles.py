@@ -1,0 +1,31 @@
+"""Reference SQL per query, as DuckDB statements over the input tables registered as views by name.
+
+Each statement is kept beside the code of its query; this module only gathers them under the query
+names so the tests can run each one next to the Spark job and compare results.
+"""
+
+from __future__ import annotations
+
+from skyledger.functions.sqltext import with_ctes
+from skyledger.operators import marts, staging, star
+
+G = star.GOLD_CTES
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name to the DuckDB statement that states its result."""
+    out = {
+        "stg_weather": staging.STG_WEATHER_SQL,
+        "stg_holidays": staging.STG_HOLIDAYS_SQL,
+        "holiday_enrichment": with_ctes(G, "SELECT * FROM silver"),
+        "dim_date": with_ctes(G, "SELECT * FROM dim_date"),
+        "dim_location": with_ctes(G, "SELECT * FROM dim_location"),
+        "dim_holiday": with_ctes(G, "SELECT * FROM dim_holiday"),
+        "fact_daily_weather": with_ctes(G, "SELECT * FROM fact"),
+        "star_join": with_ctes(G, star.STAR_JOIN_SQL),
+        "holiday_month_filter": with_ctes(G, star.HOLIDAY_MONTH_FILTER_SQL),
+        "city_timeline": with_ctes(G, star.CITY_TIMELINE_SQL),
+    }
+    for name in marts.MARTS:
+        out[name] = with_ctes(G, getattr(marts, f"{name.upper()}_SQL"))
+    return out
