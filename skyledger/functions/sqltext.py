@@ -12,4 +12,8 @@ def with_ctes(ctes: list[tuple[str, str]], select: str) -> str:
     if not ctes:
         return select
     parts = ",\n".join(f"{name} AS (\n{body}\n)" for name, body in ctes)
+    stripped = select.lstrip()
+    if stripped[:5].upper() == "WITH ":
+        # The statement has its own expressions: continue the same WITH list.
+        return f"WITH {parts},\n{stripped[5:]}"
     return f"WITH {parts}\n{select}"

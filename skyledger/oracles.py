@@ -7,10 +7,31 @@ names so the tests can run each one next to the Spark job and compare results.
 from __future__ import annotations
 
 from skyledger.functions.sqltext import with_ctes
-from skyledger.operators import marts, staging, star
+from skyledger.operators import insights, marts, staging, star, topk
 
 G = star.GOLD_CTES
 
+INSIGHTS = [
+    "city_coverage",
+    "holiday_effect",
+    "rain_verdict",
+    "city_holiday_stats",
+    "best_worst_holiday",
+    "city_monthly_profile",
+    "holiday_months",
+    "city_yearly_profile",
+    "hottest_wettest_year",
+    "dataset_overview",
+    "pooled_day_type_summary",
+    "pooled_per_holiday",
+    "seasonal_control",
+    "pooled_rain_probability",
+    "pooled_yearly_trend",
+    "weekend_vs_weekday_holidays",
+    "extreme_temperature_days",
+]
+TOPK = ["wettest_holidays", "hottest_dry_holidays", "wettest_holidays_per_city", "hottest_dry_holidays_per_city"]
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to the DuckDB statement that states its result."""
@@ -28,4 +49,11 @@ def reference_sql() -> dict[str, str]:
     }
     for name in marts.MARTS:
         out[name] = with_ctes(G, getattr(marts, f"{name.upper()}_SQL"))
+    for name in INSIGHTS:
+        out[name] = with_ctes(G, getattr(insights, f"{name.upper()}_SQL"))
+    for name in TOPK:
+        out[name] = with_ctes(G, getattr(topk, f"{name.upper()}_SQL"))
+    out["holiday_ranking"] = with_ctes(
+        [*G, ("mart_per_holiday", marts.MART_PER_HOLIDAY_SQL)], topk.HOLIDAY_RANKING_SQL
+    )
     return out

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import marts, star
+from skyledger.operators import insights, marts, star, topk
 from skyledger.plans.warehouse import Warehouse
 
 
@@ -94,3 +94,107 @@ def mart_rain_probability(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_extreme_weather_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.mart_extreme_weather_events(_wh(spark, source_dir).fact)
+
+
+# Per-city insights
+
+
+def city_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return insights.city_coverage(wh.dim_location, wh.fact)
+
+
+def holiday_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.holiday_effect(_wh(spark, source_dir).fact)
+
+
+def rain_verdict(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.rain_verdict(_wh(spark, source_dir).fact)
+
+
+def city_holiday_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.city_holiday_stats(_wh(spark, source_dir).fact)
+
+
+def best_worst_holiday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.best_worst_holiday(insights.city_holiday_stats(_wh(spark, source_dir).fact))
+
+
+def city_monthly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.city_monthly_profile(_wh(spark, source_dir).fact)
+
+
+def holiday_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.holiday_months(_wh(spark, source_dir).fact)
+
+
+def city_yearly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.city_yearly_profile(_wh(spark, source_dir).fact)
+
+
+def hottest_wettest_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.hottest_wettest_year(insights.city_yearly_profile(_wh(spark, source_dir).fact))
+
+
+def wettest_holidays_per_city(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return topk.wettest_holidays_per_city(_wh(spark, source_dir).fact, k)
+
+
+def hottest_dry_holidays_per_city(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    return topk.hottest_dry_holidays_per_city(_wh(spark, source_dir).fact, k)
+
+
+def holiday_ranking(
+    spark: SparkSession, source_dir: str, city: str | None = None, k: int | None = None
+) -> DataFrame:
+    return topk.holiday_ranking(marts.mart_per_holiday(_wh(spark, source_dir).fact), city, k)
+
+
+# Pooled insights
+
+
+def dataset_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.dataset_overview(_wh(spark, source_dir).fact)
+
+
+def pooled_day_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.pooled_day_type_summary(_wh(spark, source_dir).fact)
+
+
+def pooled_per_holiday(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return insights.pooled_per_holiday(wh.fact, wh.dim_holiday)
+
+
+def seasonal_control(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.seasonal_control(_wh(spark, source_dir).fact)
+
+
+def pooled_rain_probability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.pooled_rain_probability(_wh(spark, source_dir).fact)
+
+
+def pooled_yearly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.pooled_yearly_trend(_wh(spark, source_dir).fact)
+
+
+def weekend_vs_weekday_holidays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.weekend_vs_weekday_holidays(_wh(spark, source_dir).fact)
+
+
+def extreme_temperature_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.extreme_temperature_days(_wh(spark, source_dir).fact)
+
+
+def approx_extreme_temperature_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.approx_extreme_temperature_days(_wh(spark, source_dir).fact)
+
+
+def wettest_holidays(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return topk.wettest_holidays(wh.fact, wh.dim_holiday, k)
+
+
+def hottest_dry_holidays(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return topk.hottest_dry_holidays(wh.fact, wh.dim_holiday, k)
