@@ -433,8 +433,8 @@ SELECT city, total_days, holiday_days, regular_days,
   total_days / 365.25 AS years
 FROM (
   SELECT city, CAST(count(*) AS BIGINT) AS total_days,
-    CAST(count_if(is_holiday) AS BIGINT) AS holiday_days,
-    CAST(count_if(NOT is_holiday) AS BIGINT) AS regular_days,
+    CAST(count(*) FILTER (WHERE is_holiday) AS BIGINT) AS holiday_days,
+    CAST(count(*) FILTER (WHERE NOT is_holiday) AS BIGINT) AS regular_days,
     avg(temperature_2m_max) FILTER (WHERE is_holiday) AS avg_max_holiday,
     avg(temperature_2m_max) FILTER (WHERE NOT is_holiday) AS avg_max_regular,
     avg(temperature_2m_min) FILTER (WHERE is_holiday) AS avg_min_holiday,
@@ -454,14 +454,14 @@ SELECT city, h_rainy AS pct_rainy_holiday, r_rainy AS pct_rainy_regular,
        WHEN h_rainy > r_rainy THEN 'rainier' ELSE 'less rainy' END AS verdict
 FROM (
   SELECT city,
-    100.0 * CAST(count_if(is_holiday AND precipitation_sum > 0) AS DOUBLE)
-      / CAST(NULLIF(count_if(is_holiday), 0) AS DOUBLE) AS h_rainy,
-    100.0 * CAST(count_if(NOT is_holiday AND precipitation_sum > 0) AS DOUBLE)
-      / CAST(NULLIF(count_if(NOT is_holiday), 0) AS DOUBLE) AS r_rainy,
-    100.0 * CAST(count_if(is_holiday AND precipitation_sum > 5) AS DOUBLE)
-      / CAST(NULLIF(count_if(is_holiday), 0) AS DOUBLE) AS h_heavy,
-    100.0 * CAST(count_if(NOT is_holiday AND precipitation_sum > 5) AS DOUBLE)
-      / CAST(NULLIF(count_if(NOT is_holiday), 0) AS DOUBLE) AS r_heavy
+    100.0 * CAST(count(*) FILTER (WHERE is_holiday AND precipitation_sum > 0) AS DOUBLE)
+      / CAST(NULLIF(count(*) FILTER (WHERE is_holiday), 0) AS DOUBLE) AS h_rainy,
+    100.0 * CAST(count(*) FILTER (WHERE NOT is_holiday AND precipitation_sum > 0) AS DOUBLE)
+      / CAST(NULLIF(count(*) FILTER (WHERE NOT is_holiday), 0) AS DOUBLE) AS r_rainy,
+    100.0 * CAST(count(*) FILTER (WHERE is_holiday AND precipitation_sum > 5) AS DOUBLE)
+      / CAST(NULLIF(count(*) FILTER (WHERE is_holiday), 0) AS DOUBLE) AS h_heavy,
+    100.0 * CAST(count(*) FILTER (WHERE NOT is_holiday AND precipitation_sum > 5) AS DOUBLE)
+      / CAST(NULLIF(count(*) FILTER (WHERE NOT is_holiday), 0) AS DOUBLE) AS r_heavy
   FROM fact GROUP BY city
 ) s
 """
@@ -530,8 +530,8 @@ LEFT JOIN hot ON c.city = hot.city LEFT JOIN wet ON c.city = wet.city
 
 # One-row overview of the fact.
 DATASET_OVERVIEW_SQL = """
-SELECT CAST(count(*) AS BIGINT) AS total_days, CAST(count_if(holiday_id != 0) AS BIGINT) AS holiday_days,
-  CAST(count_if(holiday_id = 0) AS BIGINT) AS non_holiday_days,
+SELECT CAST(count(*) AS BIGINT) AS total_days, CAST(count(*) FILTER (WHERE holiday_id != 0) AS BIGINT) AS holiday_days,
+  CAST(count(*) FILTER (WHERE holiday_id = 0) AS BIGINT) AS non_holiday_days,
   min(date_key) AS earliest_date, max(date_key) AS latest_date
 FROM fact
 """
@@ -575,10 +575,10 @@ GROUP BY 1
 # Pooled chance of rain.
 POOLED_RAIN_PROBABILITY_SQL = f"""
 SELECT {_POOLED_DAY_TYPE_SQL} AS day_type, CAST(count(*) AS BIGINT) AS total_days,
-  CAST(count_if(precipitation_sum > 0) AS BIGINT) AS rainy_days,
-  round(100.0 * count_if(precipitation_sum > 0) / count(*), 1) + 0.0 AS pct_rainy,
-  CAST(count_if(precipitation_sum > 5) AS BIGINT) AS heavy_rain_days,
-  round(100.0 * count_if(precipitation_sum > 5) / count(*), 1) + 0.0 AS pct_heavy_rain
+  CAST(count(*) FILTER (WHERE precipitation_sum > 0) AS BIGINT) AS rainy_days,
+  round(100.0 * count(*) FILTER (WHERE precipitation_sum > 0) / count(*), 1) + 0.0 AS pct_rainy,
+  CAST(count(*) FILTER (WHERE precipitation_sum > 5) AS BIGINT) AS heavy_rain_days,
+  round(100.0 * count(*) FILTER (WHERE precipitation_sum > 5) / count(*), 1) + 0.0 AS pct_heavy_rain
 FROM fact GROUP BY 1
 """
 
@@ -603,8 +603,8 @@ FROM fact WHERE holiday_id != 0 GROUP BY 1
 
 # Holidays among the pooled hottest and coldest 5% of days.
 EXTREME_TEMPERATURE_DAYS_SQL = f"""
-SELECT day_type, CAST(count_if(pr >= 0.95) AS BIGINT) AS top_5pct_hot_days,
-  CAST(count_if(pr <= 0.05) AS BIGINT) AS bottom_5pct_cold_days, CAST(count(*) AS BIGINT) AS total_days
+SELECT day_type, CAST(count(*) FILTER (WHERE pr >= 0.95) AS BIGINT) AS top_5pct_hot_days,
+  CAST(count(*) FILTER (WHERE pr <= 0.05) AS BIGINT) AS bottom_5pct_cold_days, CAST(count(*) AS BIGINT) AS total_days
 FROM (
   SELECT {_POOLED_DAY_TYPE_SQL} AS day_type,
     percent_rank() OVER (ORDER BY temperature_2m_max ASC NULLS LAST) AS pr

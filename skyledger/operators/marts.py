@@ -205,10 +205,10 @@ FROM fact GROUP BY month, city, country_code, day_type
 MART_RAIN_PROBABILITY_SQL = f"""
 SELECT city, country_code, {_DAY_TYPE_SQL} AS day_type,
   CAST(count(*) AS INTEGER) AS total_days,
-  CAST(count_if(precipitation_sum > 0) AS INTEGER) AS rainy_days,
-  CAST(count_if(precipitation_sum > 5) AS INTEGER) AS heavy_rain_days,
-  round(100.0 * count_if(precipitation_sum > 0) / count(*), 1) + 0.0 AS pct_rainy,
-  round(100.0 * count_if(precipitation_sum > 5) / count(*), 1) + 0.0 AS pct_heavy_rain
+  CAST(count(*) FILTER (WHERE precipitation_sum > 0) AS INTEGER) AS rainy_days,
+  CAST(count(*) FILTER (WHERE precipitation_sum > 5) AS INTEGER) AS heavy_rain_days,
+  round(100.0 * count(*) FILTER (WHERE precipitation_sum > 0) / count(*), 1) + 0.0 AS pct_rainy,
+  round(100.0 * count(*) FILTER (WHERE precipitation_sum > 5) / count(*), 1) + 0.0 AS pct_heavy_rain
 FROM fact GROUP BY 1, 2, 3
 """
 

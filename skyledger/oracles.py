@@ -7,7 +7,7 @@ names so the tests can run each one next to the Spark job and compare results.
 from __future__ import annotations
 
 from skyledger.functions.sqltext import with_ctes
-from skyledger.operators import insights, marts, staging, star, topk
+from skyledger.operators import insights, maintenance, marts, pivots, quality, raw, staging, star, topk
 
 G = star.GOLD_CTES
 
@@ -30,6 +30,27 @@ INSIGHTS = [
     "weekend_vs_weekday_holidays",
     "extreme_temperature_days",
 ]
+RAW = [
+    "raw_flat_fact",
+    "raw_timeline",
+    "raw_holiday_days",
+    "raw_summary",
+    "raw_per_holiday",
+    "raw_yearly",
+    "raw_monthly",
+    "raw_rain_probability",
+    "raw_wettest_holidays",
+]
+PIVOTS = [
+    "pivot_temp_by_day_type",
+    "pivot_rain_by_day_type",
+    "pivot_yearly_temp_by_city",
+    "pivot_yearly_precip_by_city",
+    "pivot_monthly_by_day_type",
+    "pivot_monthly_by_city_day_type",
+]
+QUALITY = ["check_not_null", "check_unique", "check_relationships", "city_day_grain_check"]
+MAINTENANCE = ["latest_weather_readings", "retention_archive", "source_freshness"]
 TOPK = ["wettest_holidays", "hottest_dry_holidays", "wettest_holidays_per_city", "hottest_dry_holidays_per_city"]
 
 
@@ -53,6 +74,15 @@ def reference_sql() -> dict[str, str]:
         out[name] = with_ctes(G, getattr(insights, f"{name.upper()}_SQL"))
     for name in TOPK:
         out[name] = with_ctes(G, getattr(topk, f"{name.upper()}_SQL"))
+    for name in RAW:
+        out[name] = getattr(raw, f"{name.upper()}_SQL")
+    marts_ctes = [*G, *[(name, getattr(marts, f"{name.upper()}_SQL")) for name in marts.MARTS]]
+    for name in PIVOTS:
+        out[name] = with_ctes(marts_ctes, getattr(pivots, f"{name.upper()}_SQL"))
+    for name in QUALITY:
+        out[name] = with_ctes(G, getattr(quality, f"{name.upper()}_SQL"))
+    for name in MAINTENANCE:
+        out[name] = getattr(maintenance, f"{name.upper()}_SQL")
     out["holiday_ranking"] = with_ctes(
         [*G, ("mart_per_holiday", marts.MART_PER_HOLIDAY_SQL)], topk.HOLIDAY_RANKING_SQL
     )

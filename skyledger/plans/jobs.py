@@ -7,10 +7,13 @@ k, thresholds, a run time) have defaults and can be passed as keywords.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import insights, marts, star, topk
+from skyledger.operators import insights, maintenance, marts, pivots, quality, raw, star, topk
 from skyledger.plans.warehouse import Warehouse
+from skyledger.sources.bronze import read_holidays, read_weather
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -63,10 +66,7 @@ def holiday_month_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 def city_timeline(spark: SparkSession, source_dir: str, city: str | None = None) -> DataFrame:
     """Daily fact rows of one city; without a city, the first city of the location dimension."""
     wh = _wh(spark, source_dir)
-    if city is None:
-        first = wh.dim_location.orderBy("location_id").select("city_name").first()
-        city = first[0] if first else ""
-    return star.city_timeline(wh.fact, city)
+    return star.city_timeline(wh.fact, city or _first_city(wh))
 
 
 # Gold marts
@@ -198,3 +198,146 @@ def wettest_holidays(spark: SparkSession, source_dir: str, k: int = 5) -> DataFr
 def hottest_dry_holidays(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     wh = _wh(spark, source_dir)
     return topk.hottest_dry_holidays(wh.fact, wh.dim_holiday, k)
+
+
+# Raw (uncleaned) reports
+
+
+def _bronze(spark: SparkSession, source_dir: str):
+    return read_weather(spark, source_dir), read_holidays(spark, source_dir)
+
+
+def raw_flat_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw.raw_flat_fact(*_bronze(spark, source_dir))
+
+
+def raw_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw.raw_timeline(*_bronze(spark, source_dir))
+
+
+def raw_holiday_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw.raw_holiday_days(*_bronze(spark, source_dir))
+
+
+def raw_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw.raw_summary(*_bronze(spark, source_dir))
+
+
+def raw_per_holiday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw.raw_per_holiday(*_bronze(spark, source_dir))
+
+
+def raw_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw.raw_yearly(read_weather(spark, source_dir))
+
+
+def raw_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw.raw_monthly(*_bronze(spark, source_dir))
+
+
+def raw_rain_probability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw.raw_rain_probability(*_bronze(spark, source_dir))
+
+
+def raw_wettest_holidays(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return raw.raw_wettest_holidays(*_bronze(spark, source_dir), k=k)
+
+
+# Pivots for dashboard panels
+
+
+def pivot_temp_by_day_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pivots.pivot_temp_by_day_type(marts.mart_weather_summary(_wh(spark, source_dir).fact))
+
+
+def pivot_rain_by_day_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pivots.pivot_rain_by_day_type(marts.mart_rain_probability(_wh(spark, source_dir).fact))
+
+
+def pivot_yearly_temp_by_city(spark: SparkSession, source_dir: str, cities: list[str] | None = None) -> DataFrame:
+    return pivots.pivot_yearly_temp_by_city(marts.mart_yearly_climate_trends(_wh(spark, source_dir).fact), cities)
+
+
+def pivot_yearly_precip_by_city(
+    spark: SparkSession, source_dir: str, cities: list[str] | None = None
+) -> DataFrame:
+    return pivots.pivot_yearly_precip_by_city(marts.mart_yearly_climate_trends(_wh(spark, source_dir).fact), cities)
+
+
+def pivot_monthly_by_day_type(spark: SparkSession, source_dir: str, city: str | None = None) -> DataFrame:
+    """Month rows for one city; without a city, the first city name of the location dimension."""
+    wh = _wh(spark, source_dir)
+    return pivots.pivot_monthly_by_day_type(marts.mart_monthly_seasonality(wh.fact), city or _first_city(wh))
+
+
+def pivot_monthly_by_city_day_type(
+    spark: SparkSession, source_dir: str, cities: list[str] | None = None
+) -> DataFrame:
+    return pivots.pivot_monthly_by_city_day_type(marts.mart_monthly_seasonality(_wh(spark, source_dir).fact), cities)
+
+
+# Data quality
+
+
+def check_not_null(
+    spark: SparkSession, source_dir: str, table: str = "stg_weather", column: str = "country_code"
+) -> DataFrame:
+    """Rows of a warehouse table whose column is null; by default cleaned weather without a country."""
+    return quality.check_not_null(_wh(spark, source_dir).relations()[table], column)
+
+
+def check_unique(
+    spark: SparkSession, source_dir: str, table: str = "dim_holiday", columns: str | list[str] = "holiday_id"
+) -> DataFrame:
+    """Repeated key values of a warehouse table; by default holiday ids shared by variants."""
+    return quality.check_unique(_wh(spark, source_dir).relations()[table], columns)
+
+
+def check_relationships(
+    spark: SparkSession,
+    source_dir: str,
+    child: str = "fact_daily_weather",
+    column: str = "date_key",
+    parent: str = "dim_date",
+    field: str = "date_key",
+) -> DataFrame:
+    """Child rows with a key missing from the parent; by default fact days missing from the date dimension."""
+    tables = _wh(spark, source_dir).relations()
+    orphans = quality.check_relationships(tables[child], column, tables[parent], field)
+    return orphans.select("fact_id", column) if child == "fact_daily_weather" else orphans
+
+
+def run_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 27 declared data tests over the built layers, one row per test."""
+    return quality.quality_report(_wh(spark, source_dir).relations())
+
+
+def city_day_grain_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.city_day_grain_check(_wh(spark, source_dir).fact)
+
+
+# Table upkeep
+
+
+def latest_weather_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return maintenance.latest_weather_readings(read_weather(spark, source_dir))
+
+
+def retention_archive(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Bronze weather rows older than five years before `as_of` (default: today, UTC)."""
+    return maintenance.retention_archive(read_weather(spark, source_dir), as_of or _today())
+
+
+def source_freshness(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Freshness of each source at `as_of` (default: the start of today, UTC)."""
+    at = as_of or dt.datetime.combine(_today(), dt.time())
+    return maintenance.source_freshness(*_bronze(spark, source_dir), at)
+
+
+def _today() -> dt.date:
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
+def _first_city(wh: Warehouse) -> str:
+    first = wh.dim_location.orderBy("location_id").select("city_name").first()
+    return first[0] if first else ""
