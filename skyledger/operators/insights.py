@@ -392,7 +392,9 @@ def approx_extreme_temperature_days(
             fractions = [min(need_hot / m, 1.0), min(need_cold / m, 1.0)]
             row = fact.agg(F.percentile_approx(tmax, fractions, accuracy).alias("q")).first()
             hot_value, cold_value = row["q"] if row["q"] else (None, None)
-        hot_value_cond = tmax >= F.lit(hot_value) if hot_value is not None and need_hot <= m else F.lit(False)
+        # The percentile is the smallest maximum whose cumulative count reaches the share, so rows equal
+        # to it still rank below the hot share and rows above it rank at or above it.
+        hot_value_cond = tmax > F.lit(hot_value) if hot_value is not None and need_hot <= m else F.lit(False)
         cold_value_cond = tmax <= F.lit(cold_value) if cold_value is not None else F.lit(False)
         hot_cond = F.when(tmax.isNull(), F.lit(null_rank >= hot)).otherwise(hot_value_cond)
         cold_cond = F.when(tmax.isNull(), F.lit(null_rank <= cold)).otherwise(cold_value_cond)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from skyledger.functions.sqltext import with_ctes
 from skyledger.operators import insights, maintenance, marts, pivots, quality, raw, staging, star, topk
+from skyledger.sources import ingest, landing
+from skyledger.streaming import weather_stream
 
 G = star.GOLD_CTES
 
@@ -83,6 +85,12 @@ def reference_sql() -> dict[str, str]:
         out[name] = with_ctes(G, getattr(quality, f"{name.upper()}_SQL"))
     for name in MAINTENANCE:
         out[name] = getattr(maintenance, f"{name.upper()}_SQL")
+    out["request_outcomes"] = landing.REQUEST_OUTCOMES_SQL
+    out["weather_payload_audit"] = landing.WEATHER_PAYLOAD_AUDIT_SQL
+    out["weather_payload_rows"] = landing.WEATHER_PAYLOAD_ROWS_SQL
+    out["holiday_payload_rows"] = landing.HOLIDAY_PAYLOAD_ROWS_SQL
+    out["ingest_request_plan"] = ingest.INGEST_REQUEST_PLAN_SQL
+    out["stream_weather_landing"] = weather_stream.STREAM_WEATHER_LANDING_SQL
     out["holiday_ranking"] = with_ctes(
         [*G, ("mart_per_holiday", marts.MART_PER_HOLIDAY_SQL)], topk.HOLIDAY_RANKING_SQL
     )

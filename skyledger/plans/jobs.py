@@ -12,8 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import insights, maintenance, marts, pivots, quality, raw, star, topk
+from skyledger.plans import build, serving
 from skyledger.plans.warehouse import Warehouse
-from skyledger.sources.bronze import read_holidays, read_weather
+from skyledger.sources import export, ingest
+from skyledger.sources import landing as landed
+from skyledger.sources.bronze import read_holidays, read_table, read_weather
+from skyledger.sources.table_store import TableStore, run_folder
+from skyledger.streaming import weather_stream
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -341,3 +346,110 @@ def _today() -> dt.date:
 def _first_city(wh: Warehouse) -> str:
     first = wh.dim_location.orderBy("location_id").select("city_name").first()
     return first[0] if first else ""
+
+
+# Ingest
+
+
+def _landing(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return read_table(spark, source_dir, name)
+
+
+def ingest_request_plan(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, years: int = 5) -> DataFrame:
+    """Fetch requests for a run on `as_of` (default: today, UTC) from the configured locations."""
+    return ingest.ingest_request_plan(_landing(spark, source_dir, "locations"), as_of or _today(), years)
+
+
+def request_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landed.request_outcomes(_landing(spark, source_dir, "weather_landing"))
+
+
+def weather_payload_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landed.weather_payload_audit(_landing(spark, source_dir, "weather_landing"))
+
+
+def weather_payload_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landed.weather_payload_rows(_landing(spark, source_dir, "weather_landing"))
+
+
+def holiday_payload_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landed.holiday_payload_rows(_landing(spark, source_dir, "holiday_landing"))
+
+
+def ingest_weather_landing(
+    spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = None, target: str | None = None
+) -> DataFrame:
+    """A weather ingest run from the landed responses into a table store; returns the new bronze table.
+
+    `run_ts` defaults to the time the last response landed; `target` to a new folder under the session's
+    checkpoint folder. The bronze table of `source_dir` is the previous table kept on an empty batch.
+    """
+    landing = _landing(spark, source_dir, "weather_landing")
+    store = TableStore(spark, target or run_folder(spark, "weather-ingest"))
+    run_ts = run_ts or ingest.latest_fetch(landing)
+    return ingest.run_weather_ingest(landing, store, run_ts, previous=read_weather(spark, source_dir))
+
+
+def ingest_holiday_landing(
+    spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = None, target: str | None = None
+) -> DataFrame:
+    """A holiday ingest run from the landed calendars into a table store; returns the new bronze table."""
+    landing = _landing(spark, source_dir, "holiday_landing")
+    store = TableStore(spark, target or run_folder(spark, "holiday-ingest"))
+    run_ts = run_ts or ingest.latest_fetch(landing)
+    return ingest.run_holiday_ingest(landing, store, run_ts, previous=read_holidays(spark, source_dir))
+
+
+def stream_weather_landing(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the landed weather responses into the keyed daily table and return it after all input."""
+    root = target or run_folder(spark, "weather-stream")
+    return weather_stream.run_weather_stream(
+        spark,
+        source_dir,
+        f"{root}/tables",
+        f"{root}/checkpoint",
+        file_pattern="weather_landing*.parquet",
+        max_files_per_trigger=1,
+    )
+
+
+# Whole builds, serving and exports
+
+
+def build_warehouse(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Build the 13 warehouse relations into `target` (default: a new run folder); returns the fact."""
+    store = TableStore(spark, target or run_folder(spark, "warehouse"))
+    return build.build_warehouse(_wh(spark, source_dir), store)
+
+
+def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build.layer_row_counts(_wh(spark, source_dir))
+
+
+def gold_sql_views(spark: SparkSession, source_dir: str, min_days: int = 1) -> DataFrame:
+    """Register the gold views and aliases, then answer a parameterised query over the summary alias."""
+    serving.register_gold_views(_wh(spark, source_dir).relations())
+    return serving.query(
+        spark,
+        "SELECT city, country_code, day_type, num_days, avg_max_temp FROM summary "
+        "WHERE num_days >= :min_days ORDER BY city, country_code, day_type",
+        {"min_days": min_days},
+    )
+
+
+def report_slice(spark: SparkSession, source_dir: str, city: str | None = None) -> DataFrame:
+    """The yearly panel: year as text, location, mean maximum temperature and total rain."""
+    yearly = marts.mart_yearly_climate_trends(_wh(spark, source_dir).fact)
+    return serving.report_slice(yearly, serving.YEARLY_PANEL, city)
+
+
+def bi_export(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Export the six BI tables to `target` (a JDBC URL or folder; default: a new run folder)."""
+    weather, holidays = _bronze(spark, source_dir)
+    return export.bi_export(spark, weather, holidays, target or run_folder(spark, "bi-export"))
+
+
+def report_json_export(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the seven raw JSON reports to `target` (default: a new run folder)."""
+    weather, holidays = _bronze(spark, source_dir)
+    return export.report_json_export(spark, weather, holidays, target or run_folder(spark, "json-reports"))
