@@ -24,14 +24,19 @@ def round_half_away(x: Column | str, n: int) -> Column:
 
 
 def to_decimal_half_away(x: Column | str, precision: int, scale: int) -> Column:
-    """Cast a double to DECIMAL(precision, scale), rounding half away from zero on the binary value.
+    """Cast a double to DECIMAL(precision, scale): scale by 10^scale as a double, round half away from zero.
 
-    A value that does not fit fails the job under ANSI mode, like any decimal overflow.
+    The scaled value is split into its integer part and fraction with exact double arithmetic, so the
+    rounding needs no BigDecimal per row. The rounded integer divided by 10^scale is the double nearest
+    that decimal, which casts to exactly it. A value that does not fit fails the job under ANSI mode.
     """
     x = F.col(x) if isinstance(x, str) else x
-    factor = 10**scale
-    scaled = F.round(x.cast(DoubleType()) * F.lit(float(factor)), 0).cast(DecimalType(precision, 0))
-    return (scaled / F.lit(factor)).cast(DecimalType(precision, scale))
+    factor = float(10**scale)
+    scaled = x.cast(DoubleType()) * F.lit(factor)
+    whole = F.floor(F.abs(scaled))
+    magnitude = F.when(F.abs(scaled) - whole >= F.lit(0.5), whole + F.lit(1)).otherwise(whole)
+    rounded = F.when(scaled < 0, -magnitude).otherwise(magnitude)
+    return (rounded.cast(DoubleType()) / F.lit(factor)).cast(DecimalType(precision, scale))
 
 
 # Decimal that raw double readings are summed in: exact for readings with up to four places, and its

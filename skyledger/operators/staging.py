@@ -57,6 +57,18 @@ def stg_weather(weather: DataFrame) -> DataFrame:
     )
 
 
+def stg_weather_keys(weather: DataFrame) -> DataFrame:
+    """The (date_key, city, country_code) of every cleaned weather row, copies not removed.
+
+    Distinct days or locations of these keys are those of `stg_weather`, without deduplicating whole rows.
+    """
+    return weather.where(F.col("time").isNotNull() & F.col("city").isNotNull()).select(
+        F.to_date("time").alias("date_key"),
+        trim_spaces("city").alias("city"),
+        country("country_code").alias("country_code"),
+    )
+
+
 STG_HOLIDAYS_COLUMNS = [
     "date_key",
     "holiday_name",

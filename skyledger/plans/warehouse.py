@@ -12,20 +12,41 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import marts, staging, star
-from skyledger.sources.bronze import read_holidays, read_weather
+from skyledger.sources.bronze import input_signature, read_holidays, read_weather
+
+BRONZE_TABLES = ("weather_obs", "holiday_obs")
+
+# The most recently used warehouse, by (session, source folder, input signature).
+_BUILT: dict[tuple, "Warehouse"] = {}
 
 
 class Warehouse:
-    """Silver and gold relations derived from a bronze weather table and a bronze holiday table."""
+    """Silver and gold relations derived from a bronze weather table and a bronze holiday table.
+
+    With `materialize=True` the fact is written once to the session's checkpoint folder when first used,
+    so every report reads the built fact instead of rebuilding it from bronze, as reports read the gold
+    tables of a built warehouse.
+    """
 
-    def __init__(self, weather: DataFrame, holidays: DataFrame):
+    def __init__(self, weather: DataFrame, holidays: DataFrame, materialize: bool = False):
         self.weather = weather
         self.holidays = holidays
+        self.materialize = materialize
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
-        """Read weather_obs and holiday_obs from a folder of Parquet tables."""
-        return cls(read_weather(spark, source_dir), read_holidays(spark, source_dir))
+        """The warehouse over weather_obs and holiday_obs in a folder of Parquet tables.
+
+        Within one session the same object is returned while the two input tables are unchanged (same
+        sizes and modification times), so its built fact is shared by all reports over that folder.
+        """
+        key = (id(spark), source_dir.rstrip("/"), input_signature(spark, source_dir, list(BRONZE_TABLES)))
+        wh = _BUILT.get(key)
+        if wh is None:
+            wh = cls(read_weather(spark, source_dir), read_holidays(spark, source_dir), materialize=True)
+            _BUILT.clear()
+            _BUILT[key] = wh
+        return wh
 
     @property
     def spark(self) -> SparkSession:
@@ -43,13 +64,18 @@ class Warehouse:
     def silver(self) -> DataFrame:
         return star.holiday_enrichment(self.stg_weather, self.stg_holidays, holiday_bound=self.holidays)
 
+    @cached_property
+    def weather_keys(self) -> DataFrame:
+        """Day and location of each cleaned weather row; the dimensions need no whole-row dedup."""
+        return staging.stg_weather_keys(self.weather)
+
     @cached_property
     def dim_date(self) -> DataFrame:
-        return star.dim_date(self.stg_weather)
+        return star.dim_date(self.weather_keys)
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return star.dim_location(self.stg_weather)
+        return star.dim_location(self.weather_keys)
 
     @cached_property
     def dim_holiday(self) -> DataFrame:
@@ -57,7 +83,8 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return star.fact_daily_weather(self.silver, self.dim_location, self.dim_holiday, holiday_bound=self.holidays)
+        fact = star.fact_daily_weather(self.silver, self.dim_location, self.dim_holiday, holiday_bound=self.holidays)
+        return fact.checkpoint(eager=True) if self.materialize else fact
 
     def mart(self, name: str) -> DataFrame:
         """One of the six marts by name, e.g. 'mart_weather_summary'."""

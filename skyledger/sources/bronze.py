@@ -12,9 +12,37 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task, which would leave every
+    other core idle in the row-wise work that follows. Large inputs already arrive in many splits and are
+    returned unchanged, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hashing every column places each row by its content, so a retried task sends it to the same
+    # partition again, without the local sort a round-robin spread needs for that.
+    return df.repartition(cores, *[df[c] for c in df.columns])
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one input table (weather_obs, holiday_obs, locations, weather_landing, holiday_landing)."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    return spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source_dir, name)))
+
+
+def input_signature(spark: SparkSession, source_dir: str, names: list[str]) -> tuple:
+    """Size and modification time of input tables, to tell whether derived results are still current."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        fs = path.getFileSystem(conf)
+        status = fs.getFileStatus(path)
+        out.append((name, fs.getContentSummary(path).getLength(), status.getModificationTime()))
+    return tuple(out)
 
 
 def read_weather(spark: SparkSession, source_dir: str) -> DataFrame:

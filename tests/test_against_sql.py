@@ -6,6 +6,8 @@ Both the regular tables and the odd tables (nulls, repeated rows and keys) are u
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from conftest import data_dir, duck_for, rows_of
 
@@ -32,5 +34,14 @@ def test_query_matches_sql(spark, folder, duck, name):
     got = rows_of(getattr(jobs, name)(spark, folder).collect())
     want = rows_of(duck.execute(SQL[name]).fetchall())
     assert len(got) == len(want)
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not same(g, w)]
     assert not mismatches, mismatches[:3]
+
+
+def same(a, b) -> bool:
+    """Equal, except that unrounded doubles may differ in their last bits."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
