@@ -22,9 +22,9 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    # Hashing every column places each row by its content, so a retried task sends it to the same
-    # partition again, without the local sort a round-robin spread needs for that.
-    return df.repartition(cores, *[df[c] for c in df.columns])
+    # Round-robin has no partitioning expression, so column pruning still reaches the scan; Spark sorts
+    # each input partition first, so a retried task deals its rows out the same way.
+    return df.repartition(cores)
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
