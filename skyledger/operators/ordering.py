@@ -35,20 +35,21 @@ def sequential_ids(
     `range_keys` must be a prefix of `order`; rows equal on it land in one partition, and `order` must
     tell apart any rows that are not identical, so the numbering is the same on every run.
 
-    The input is checkpointed once to the session's shared checkpoint folder. The range bounds are then
-    sampled from stable data, the upstream plan runs only once, and a lost executor does not force it
-    to run again. The range shuffle has an explicit partition count, which adaptive execution keeps, so
-    the per-partition offsets and the numbering agree.
+    The ranged rows, with their partition and position already assigned, are checkpointed to the
+    session's shared checkpoint folder before the offsets are counted. Offsets and ids then come from
+    the same materialized rows. Re-running the range shuffle could draw other range bounds, because
+    Spark seeds the sample by RDD id. The checkpoint also spares the upstream plan a rerun if an
+    executor is lost.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or _default_partitions(df)
-    staged = df.checkpoint(eager=True)
     ranged = (
-        staged.repartitionByRange(n, *range_keys)
+        df.repartitionByRange(n, *range_keys)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     # One row per partition: how many rows come before it. The window sees at most `n` rows.
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_seq_n"))

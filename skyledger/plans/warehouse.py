@@ -23,15 +23,14 @@ _BUILT: dict[tuple, "Warehouse"] = {}
 class Warehouse:
     """Silver and gold relations derived from a bronze weather table and a bronze holiday table.
 
-    With `materialize=True` the fact is written once to the session's checkpoint folder when first used,
-    so every report reads the built fact instead of rebuilding it from bronze, as reports read the gold
-    tables of a built warehouse.
+    The fact is materialized in the session's checkpoint folder while its row ids are assigned, so every
+    report over one `Warehouse` reads the built fact instead of rebuilding it from bronze, as reports
+    read the gold tables of a built warehouse.
     """
 
-    def __init__(self, weather: DataFrame, holidays: DataFrame, materialize: bool = False):
+    def __init__(self, weather: DataFrame, holidays: DataFrame):
         self.weather = weather
         self.holidays = holidays
-        self.materialize = materialize
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
@@ -43,7 +42,7 @@ class Warehouse:
         key = (id(spark), source_dir.rstrip("/"), input_signature(spark, source_dir, list(BRONZE_TABLES)))
         wh = _BUILT.get(key)
         if wh is None:
-            wh = cls(read_weather(spark, source_dir), read_holidays(spark, source_dir), materialize=True)
+            wh = cls(read_weather(spark, source_dir), read_holidays(spark, source_dir))
             _BUILT.clear()
             _BUILT[key] = wh
         return wh
@@ -83,8 +82,9 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        fact = star.fact_daily_weather(self.silver, self.dim_location, self.dim_holiday, holiday_bound=self.holidays)
-        return fact.checkpoint(eager=True) if self.materialize else fact
+        # The fact's rows are checkpointed while their ids are assigned, so reports read them from the
+        # checkpoint folder instead of rebuilding them from bronze.
+        return star.fact_daily_weather(self.silver, self.dim_location, self.dim_holiday, holiday_bound=self.holidays)
 
     def mart(self, name: str) -> DataFrame:
         """One of the six marts by name, e.g. 'mart_weather_summary'."""
