@@ -155,3 +155,13 @@ SELECT 'holiday', CAST(NULL AS VARCHAR), c.country_code, CAST(y.year AS INTEGER)
 FROM (SELECT DISTINCT country_code FROM locations) c, win,
   LATERAL (SELECT unnest(range(year(win.start_date), year(win.end_date) + 1)) AS year) y
 """
+
+
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """Append per-location batches by column name, keeping duplicates; a column missing from a batch is null."""
+    if not frames:
+        raise ValueError("no batches to append")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
