@@ -2,17 +2,19 @@
 
 Fetches land as one row per HTTP attempt with the response text in `body`, so task retries never repeat
 a request and parsing can be re-run. Everything here is JVM-side JSON handling
-(`get_json_object`, `json_array_length`, `from_json`, `inline`) on executors; bodies are never collected.
+(`from_json`, `json_object_keys`, `json_array_length`, `inline`) on executors; bodies are never collected.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, MapType, StringType, StructField, StructType
 
 from skyledger.operators.joins import checked_broadcast
-from skyledger.sources.schemas import HOLIDAY_ELEMENT, WEATHER_BODY, WEATHER_MEASURES
+from skyledger.sources.schemas import HOLIDAY_ELEMENT, WEATHER_MEASURES
 
 DAILY_ARRAYS = ["time", *WEATHER_MEASURES]
 
@@ -35,45 +37,45 @@ def dedup_landings(landing: DataFrame, id_col: str = "response_id", max_broadcas
     return landing.join(kept, id_col, "left_semi")
 
 
-def _json_path(body: Column, path: str) -> Column:
-    return F.get_json_object(body, path)
+# The `daily` object of a weather body with each member kept as its raw JSON text.
+DAILY_AS_TEXT = StructType([StructField("daily", MapType(StringType(), StringType()), True)])
 
 
-def weather_payload_audit(landing: DataFrame) -> DataFrame:
-    """One verdict per landed weather response, the first that applies:
+def _with_verdict(landing: DataFrame) -> DataFrame:
+    """Add `_daily` (daily members as JSON text), `n_days` and `reason` with one parse of each body.
 
-    'http_error' (status missing or not 200), 'no_body', 'bad_json' (not a JSON object), 'no_daily',
-    'missing_array' (a daily array absent or not an array), 'ragged' (lengths differ), 'empty', else 'ok'.
-    n_days is the length of daily.time when it is an array. Extra fields and arrays are ignored.
+    Each body is parsed twice in all: once to check it is a JSON object, once into the `daily` map. The
+    array texts taken from the map are then measured, not the whole body again.
     """
     body = F.col("body")
-    daily = _json_path(body, "$.daily")
-    lengths = {name: F.json_array_length(_json_path(body, f"$.daily.{name}")) for name in DAILY_ARRAYS}
-    any_missing = None
-    for n in lengths.values():
-        any_missing = n.isNull() if any_missing is None else (any_missing | n.isNull())
+    daily = F.from_json(body, DAILY_AS_TEXT).getField("daily")
+    with_daily = landing.withColumn("_daily", daily)
+    d = F.col("_daily")
+    lengths = {name: F.json_array_length(d.getItem(name)) for name in DAILY_ARRAYS}
     first = lengths["time"]
-    ragged = None
-    for name, n in lengths.items():
-        if name != "time":
-            ragged = (n != first) if ragged is None else (ragged | (n != first))
+    any_missing = reduce(lambda a, b: a | b, [n.isNull() for n in lengths.values()])
+    ragged = reduce(lambda a, b: a | b, [n != first for name, n in lengths.items() if name != "time"])
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), "http_error")
         .when(body.isNull(), "no_body")
         .when(F.json_object_keys(body).isNull(), "bad_json")
-        .when(daily.isNull() | F.json_object_keys(daily).isNull(), "no_daily")
+        .when(d.isNull(), "no_daily")
         .when(any_missing, "missing_array")
         .when(ragged, "ragged")
         .when(first == 0, "empty")
         .otherwise("ok")
     )
-    return landing.select(
-        "response_id",
-        "request_id",
-        "http_status",
-        first.cast(IntegerType()).alias("n_days"),
-        reason.alias("reason"),
-    )
+    return with_daily.withColumn("n_days", first.cast(IntegerType())).withColumn("reason", reason)
+
+
+def weather_payload_audit(landing: DataFrame) -> DataFrame:
+    """One verdict per landed weather response, the first that applies:
+
+    'http_error' (status missing or not 200), 'no_body', 'bad_json' (not a JSON object), 'no_daily',
+    'missing_array' (a daily array absent or not an array), 'ragged' (lengths differ), 'empty', else 'ok'.
+    n_days is the length of daily.time when it is an array. Extra fields and arrays are ignored.
+    """
+    return _with_verdict(landing).select("response_id", "request_id", "http_status", "n_days", "reason")
 
 
 def _parse_day(text: Column) -> Column:
@@ -87,18 +89,12 @@ def weather_payload_rows(landing: DataFrame) -> DataFrame:
     Each index of the daily arrays gives a row: the day parsed at midnight and the measures as doubles
     (JSON null, or text that is not a number, gives null). Nothing else is cleaned.
     """
-    unique = dedup_landings(landing)
-    verdicts = weather_payload_audit(unique).where(F.col("reason") == "ok").select("response_id")
-    valid = unique.join(verdicts, "response_id", "left_semi")
-    parsed = valid.select(
-        "response_id",
-        "request_id",
-        "city",
-        "country_code",
-        F.from_json("body", WEATHER_BODY).alias("_p"),
-    )
-    zipped = F.arrays_zip(*[F.col(f"_p.daily.{name}").alias(name) for name in DAILY_ARRAYS])
-    rows = parsed.select("response_id", "request_id", "city", "country_code", F.inline(zipped))
+    checked = _with_verdict(dedup_landings(landing))
+    arrays = [F.from_json(F.col("_daily").getItem(name), ArrayType(StringType())).alias(name) for name in DAILY_ARRAYS]
+    # Responses that are not 'ok' generate no rows. Generating from a conditional array, instead of
+    # filtering first, keeps the filter from being pushed below the parse and repeating it.
+    days = F.when(F.col("reason") == "ok", F.arrays_zip(*arrays))
+    rows = checked.select("response_id", "request_id", "city", "country_code", F.inline(days))
     return rows.select(
         "response_id",
         "request_id",
@@ -111,8 +107,7 @@ def weather_payload_rows(landing: DataFrame) -> DataFrame:
 
 def weather_quarantine(landing: DataFrame) -> DataFrame:
     """Landed weather responses that must not be parsed, with their verdict."""
-    audit = weather_payload_audit(landing).where(F.col("reason") != "ok").select("response_id", "reason")
-    return landing.join(audit, "response_id")
+    return _with_verdict(landing).where(F.col("reason") != "ok").drop("_daily", "n_days")
 
 
 def request_outcomes(landing: DataFrame) -> DataFrame:

@@ -80,18 +80,6 @@ HOLIDAY_LANDING = _s(
     ("body", StringType()),
 )
 
-# The parts of a weather response body that are read. Arrays are parsed as text elements so that a
-# malformed element cannot hide a whole array; measures are cast to double afterwards.
-WEATHER_BODY = StructType(
-    [
-        StructField(
-            "daily",
-            StructType([StructField(name, ArrayType(StringType()), True) for name in ["time", *WEATHER_MEASURES]]),
-            True,
-        )
-    ]
-)
-
 # One element of a holiday calendar response. `types` is read as raw JSON text because it may be a
 # list, a bare string or null.
 HOLIDAY_ELEMENT = _s(

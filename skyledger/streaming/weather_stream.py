@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.text import country, trim_spaces
 from skyledger.operators.joins import checked_broadcast
 from skyledger.sources import landing as landed
+from skyledger.sources.bronze import spread
 from skyledger.sources.schemas import WEATHER_LANDING, WEATHER_MEASURES
 from skyledger.sources.table_store import TableStore
 
@@ -42,10 +43,10 @@ def _fingerprint(landing: DataFrame) -> DataFrame:
     return landing.withColumn("_fp", F.sha2(F.concat_ws("\u0001", *parts), 256))
 
 
-def _daily_rows(valid: DataFrame) -> DataFrame:
-    """Flatten valid responses (with `_fp` and `fetched_at`) to keyed daily rows."""
-    rows = landed.weather_payload_rows(valid.drop("_fp")).join(
-        valid.select("response_id", "_fp", "fetched_at"), "response_id"
+def _daily_rows(fingerprinted: DataFrame) -> DataFrame:
+    """Flatten the valid responses (with `_fp` and `fetched_at`) to keyed daily rows."""
+    rows = landed.weather_payload_rows(fingerprinted.drop("_fp")).join(
+        fingerprinted.select("response_id", "_fp", "fetched_at"), "response_id"
     )
     return rows.where(F.col("time").isNotNull()).select(
         F.to_date("time").alias("date_key"),
@@ -78,7 +79,7 @@ def _newest_per_key(rows: DataFrame, registry: DataFrame) -> DataFrame:
 
 def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of landed responses to the registry, quarantine and daily table."""
-    fp = _fingerprint(batch).persist()
+    fp = _fingerprint(spread(batch)).persist()
     try:
         seen = fp.groupBy("_fp").agg(F.min("response_id").alias("first_id"))
         if store.exists(REGISTRY):
@@ -86,12 +87,10 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         store.write(REGISTRY, seen)
         registry = store.read(REGISTRY)
 
-        audit = landed.weather_payload_audit(fp)
-        bad = fp.join(audit.where(F.col("reason") != "ok").select("response_id", "reason"), "response_id")
-        bad.drop("body").write.mode("overwrite").parquet(f"{store.table_dir(QUARANTINE)}/batch_id={batch_id}")
+        quarantine = landed.weather_quarantine(fp).drop("body", "_fp")
+        quarantine.write.mode("overwrite").parquet(f"{store.table_dir(QUARANTINE)}/batch_id={batch_id}")
 
-        valid = fp.join(audit.where(F.col("reason") == "ok").select("response_id"), "response_id", "left_semi")
-        rows = _daily_rows(valid)
+        rows = _daily_rows(fp)
         if store.exists(DAILY):
             rows = store.read(DAILY).select(*rows.columns).unionByName(rows)
         store.write(DAILY, _newest_per_key(rows, registry))
