@@ -1,8 +1,8 @@
 """The whole bronze-to-gold build into a table store, and the layer audit.
 
-The build writes each layer once and reads the next from what was written: silver from bronze, the
-dimensions and the fact from silver, the marts from the fact. No layer is computed twice, and each
-written table cuts the lineage, so a lost executor recomputes at most one stage of the build.
+The build computes each layer once: silver from bronze (checkpointed), the dimensions and the fact from
+silver, the marts from the fact as written. Checkpoints and written tables cut the lineage, so a lost
+executor recomputes at most one stage of the build.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def read_fact(store: TableStore) -> DataFrame:
 
 
 def build_warehouse(wh: Warehouse, store: TableStore) -> DataFrame:
-    """Build all 13 relations from the bronze tables of `wh` into `store`; returns the fact.
+    """Build all 13 relations from the bronze tables of `wh` into `store`; returns the fact as written.
 
     The two staging relations are exposed as temporary views (`stg_weather`, `stg_holidays`); the silver
     table, three dimensions, the fact (partitioned by year) and six marts are written as tables, each
@@ -39,19 +39,13 @@ def build_warehouse(wh: Warehouse, store: TableStore) -> DataFrame:
     wh.stg_weather.createOrReplaceTempView("stg_weather")
     wh.stg_holidays.createOrReplaceTempView("stg_holidays")
 
+    # Each relation is built once by the warehouse (silver and the fact are checkpointed as they are
+    # built), written, and the marts are computed from the fact as written.
     store.write(SILVER_TABLE, wh.silver)
-    silver = store.read(SILVER_TABLE)
-
-    # The silver table holds every cleaned weather row at least once, so its distinct days and
-    # locations are those of the cleaned weather.
-    store.write("dim_date", star.dim_date(silver))
-    store.write("dim_location", star.dim_location(silver))
+    store.write("dim_date", wh.dim_date)
+    store.write("dim_location", wh.dim_location)
     store.write("dim_holiday", wh.dim_holiday)
-    dim_location = store.read("dim_location")
-    dim_holiday = store.read("dim_holiday")
-
-    fact = star.fact_daily_weather(silver, dim_location, dim_holiday, holiday_bound=wh.holidays)
-    store.write(FACT_TABLE, fact, partition_by=["year"])
+    store.write(FACT_TABLE, wh.fact, partition_by=["year"])
     fact = read_fact(store)
     for name, build in marts.MARTS.items():
         store.write(name, build(fact))

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import marts, staging, star
+from skyledger.session import ensure_checkpoint_dir
 from skyledger.sources.bronze import input_signature, read_holidays, read_weather
 
 BRONZE_TABLES = ("weather_obs", "holiday_obs")
@@ -61,7 +62,11 @@ class Warehouse:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return star.holiday_enrichment(self.stg_weather, self.stg_holidays, holiday_bound=self.holidays)
+        """The silver table, checkpointed when first used: the fact, the quality report and the layer
+        audit all read it, and a written copy cuts the lineage back to bronze."""
+        silver = star.holiday_enrichment(self.stg_weather, self.stg_holidays, holiday_bound=self.holidays)
+        ensure_checkpoint_dir(self.spark)
+        return silver.checkpoint(eager=True)
 
     @cached_property
     def weather_keys(self) -> DataFrame:
