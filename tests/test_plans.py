@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from conftest import data_dir
 
-from skyledger.operators import marts, topk
+from skyledger.operators import marts, staging, star, topk
 from skyledger.plans.warehouse import Warehouse
-from skyledger.sources.bronze import read_weather
+from skyledger.sources.bronze import read_holidays, read_weather
 
 
 def plan(df) -> str:
@@ -14,8 +14,10 @@ def plan(df) -> str:
 
 
 def test_holiday_join_is_broadcast(spark):
-    wh = Warehouse(read_weather(spark, data_dir("sf0.01")), spark.read.parquet(f"{data_dir('sf0.01')}/holiday_obs.parquet"))
-    text = plan(wh.silver)
+    weather = read_weather(spark, data_dir("sf0.01"))
+    holidays = read_holidays(spark, data_dir("sf0.01"))
+    silver = star.holiday_enrichment(staging.stg_weather(weather), staging.stg_holidays(holidays), holidays)
+    text = plan(silver)
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
 
