@@ -1,4 +1,4 @@
-"""Reference SQL per query, as DuckDB statements over the input tables registered as views by name.
+"""Expected-result SQL per query, as DuckDB statements over the input tables registered as views by name.
 
 Each statement is kept beside the code of its query; this module only gathers them under the query
 names so the tests can run each one next to the Spark job and compare results.
@@ -56,7 +56,7 @@ MAINTENANCE = ["latest_weather_readings", "retention_archive", "source_freshness
 TOPK = ["wettest_holidays", "hottest_dry_holidays", "wettest_holidays_per_city", "hottest_dry_holidays_per_city"]
 
 
-def reference_sql() -> dict[str, str]:
+def statements() -> dict[str, str]:
     """Query name to the DuckDB statement that states its result."""
     out = {
         "stg_weather": staging.STG_WEATHER_SQL,

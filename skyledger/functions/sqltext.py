@@ -1,4 +1,4 @@
-"""Composition of the reference SQL kept beside each query.
+"""Composition of the expected-result SQL kept beside each query.
 
 Each query may carry a DuckDB statement that states what it returns over the input tables, used by the
 tests as an independent check. Statements build on each other through named common table expressions.

@@ -409,7 +409,7 @@ def approx_extreme_temperature_days(
     )
 
 
-# ---------------------------------------------------------------- reference SQL over the gold CTEs
+# ---------------------------------------------------------------- expected-result SQL over the gold CTEs
 
 _ABBR_SQL = "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec']"
 _POOLED_DAY_TYPE_SQL = "CASE WHEN holiday_id != 0 THEN 'Holiday' ELSE 'Regular Day' END"

@@ -167,7 +167,7 @@ def holiday_errors(landing: DataFrame) -> DataFrame:
     ).drop("body")
 
 
-# ---------------------------------------------------------------- reference SQL over the landing tables
+# ---------------------------------------------------------------- expected-result SQL over the landing tables
 
 _DEDUP_WEATHER_SQL = """
 SELECT * FROM weather_landing

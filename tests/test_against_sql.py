@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as that SQL run by DuckDB.
+"""Every query that has expected-result SQL returns the same rows as that SQL run by DuckDB.
 
 The comparison ignores row order (ordered queries are checked in their own tests) and treats -0.0 as 0.0.
 Both the regular tables and the odd tables (nulls, repeated rows and keys) are used.
@@ -11,10 +11,10 @@ import math
 import pytest
 from conftest import data_dir, duck_for, rows_of
 
-from skyledger import oracles
+from skyledger import expected_sql
 from skyledger.plans import jobs
 
-SQL = oracles.reference_sql()
+SQL = expected_sql.statements()
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
