@@ -1,8 +1,8 @@
 """Silver enrichment and the gold star schema: date, location and holiday dimensions and the daily fact.
 
 Holiday calendars and the dimensions are small next to the weather rows, so they join by broadcast once
-their size has been checked. The weather side is never shuffled for these joins. The fact's row id is
-assigned by range partitioning (see `ordering.sequential_ids`), never by a window over one partition.
+their size has been checked. The weather side is never shuffled for these joins. Row ids are assigned
+by per-day running counts or range partitioning (see `ordering`), never by a window over one partition.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 
 from skyledger.functions.calendar import day_name, is_weekend, iso_weekday, temperate_season
 from skyledger.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
-from skyledger.operators.ordering import sequential_ids
+from skyledger.operators.ordering import grouped_sequential_ids, sequential_ids
 from skyledger.operators.staging import STG_HOLIDAYS_SQL, STG_WEATHER_SQL
 
 MEASURES = ["temperature_2m_max", "temperature_2m_min", "precipitation_sum"]
@@ -211,12 +211,13 @@ def fact_daily_weather(
         .drop("_dim_holiday_id")
         .select([c for c in FACT_COLUMNS if c != "fact_id"])
     )
-    range_keys = [F.col("date_key").asc_nulls_last(), F.col("city").asc_nulls_last()]
-    order = range_keys + [
+    order = [
         F.col(c).asc_nulls_last()
-        for c in ["country_code", "holiday_id", "holiday_name", "is_holiday", *MEASURES]
+        for c in ["date_key", "city", "country_code", "holiday_id", "holiday_name", "is_holiday", *MEASURES]
     ]
-    return sequential_ids(joined, range_keys, order, "fact_id").select(*FACT_COLUMNS)
+    # Numbered per day: copies of a reading (one day loaded many times) are collapsed before any shuffle
+    # and expanded again with consecutive ids, so no group of copies lands in one task.
+    return grouped_sequential_ids(joined, "date_key", order, "fact_id").select(*FACT_COLUMNS)
 
 
 STAR_JOIN_COLUMNS = [

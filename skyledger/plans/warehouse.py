@@ -24,7 +24,7 @@ _BUILT: dict[tuple, "Warehouse"] = {}
 class Warehouse:
     """Silver and gold relations derived from a bronze weather table and a bronze holiday table.
 
-    The fact is materialized in the session's checkpoint folder while its row ids are assigned, so every
+    Silver and the fact are checkpointed in the session's checkpoint folder when first built, so every
     report over one `Warehouse` reads the built fact instead of rebuilding it from bronze, as reports
     read the gold tables of a built warehouse.
     """
@@ -87,9 +87,9 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        # The fact's rows are checkpointed while their ids are assigned, so reports read them from the
-        # checkpoint folder instead of rebuilding them from bronze.
-        return star.fact_daily_weather(self.silver, self.dim_location, self.dim_holiday, holiday_bound=self.holidays)
+        # Checkpointed once, so reports read the built fact instead of rebuilding it from bronze.
+        fact = star.fact_daily_weather(self.silver, self.dim_location, self.dim_holiday, holiday_bound=self.holidays)
+        return fact.checkpoint(eager=True)
 
     def mart(self, name: str) -> DataFrame:
         """One of the six marts by name, e.g. 'mart_weather_summary'."""

@@ -27,3 +27,16 @@ def test_ids_do_not_depend_on_partitioning(spark):
     many = sequential_ids(df.repartition(7), order, order, "id", partitions=9).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
     assert sorted(r.id for r in one) == list(range(1, 301))
+
+
+def test_grouped_ids_with_a_huge_copy_group(spark):
+    from skyledger.operators.ordering import grouped_sequential_ids
+
+    rows = [(d % 7, f"c{(d * 3) % 5}", d % 4) for d in range(500)] + [(3, "hot", 1)] * 2500
+    df = spark.createDataFrame(rows, "k int, c string, v int")
+    order = [F.col(x).asc_nulls_last() for x in ["k", "c", "v"]]
+    got = grouped_sequential_ids(df, "k", order, "id", chunk=300)
+    want = df.withColumn("id", F.row_number().over(Window.orderBy(*order)))
+    assert sorted(map(tuple, got.select("k", "c", "v", "id").collect())) == sorted(
+        map(tuple, want.select("k", "c", "v", "id").collect())
+    )
