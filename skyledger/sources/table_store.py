@@ -80,3 +80,62 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/skyledger-{label}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+
+
+class PartitionedTable:
+    """A table split by the values of one column, each value's rows replaced atomically on its own.
+
+    Used for upsert targets: a batch rewrites only the partitions it touches. Each write goes to a new
+    version folder (one sub-folder per partition value), then one commit marker per touched value is
+    created; readers take, for each value, the newest committed version. Writing a value's rows again
+    gives the same table, so a batch that is replayed after a failure changes nothing more.
+    """
+
+    def __init__(self, store: TableStore, name: str, column: str):
+        self.store = store
+        self.name = name
+        self.column = column
+
+    @property
+    def _dir(self) -> str:
+        return self.store.table_dir(self.name)
+
+    def _versions(self) -> dict[str, str]:
+        commits = f"{self._dir}/{_COMMITS}"
+        fs = self.store._fs(commits)
+        root = self.store._path(commits)
+        if not fs.exists(root):
+            return {}
+        out = {}
+        for status in fs.listStatus(root):
+            part = status.getPath().getName()
+            names = [s.getPath().getName() for s in fs.listStatus(status.getPath())]
+            if names:
+                out[part] = max(names)
+        return out
+
+    def _paths(self, values: list[str] | None = None) -> list[str]:
+        versions = self._versions()
+        wanted = None if values is None else {f"{self.column}={v}" for v in values}
+        return [
+            f"{self._dir}/{version}/{part}"
+            for part, version in sorted(versions.items())
+            if wanted is None or part in wanted
+        ]
+
+    def read(self, schema, values: list[str] | None = None) -> DataFrame:
+        """Current rows, of all partitions or of the given values only (without the partition column)."""
+        paths = self._paths(values)
+        spark = self.store.spark
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths)
+
+    def write(self, df: DataFrame, values: list[str]) -> str:
+        """Replace the partitions `values` with the rows of `df` (which has the partition column)."""
+        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").partitionBy(self.column).parquet(f"{self._dir}/{version}")
+        for value in values:
+            marker = f"{self._dir}/{_COMMITS}/{self.column}={value}/{version}"
+            self.store._fs(marker).create(self.store._path(marker), False).close()
+        return version

@@ -7,8 +7,9 @@ Landed response files are read as a file stream; each micro-batch is applied wit
    whichever copy arrives first.
 2. Invalid responses (by the payload audit) go to a quarantine folder, one sub-folder per batch.
 3. Valid responses are flattened to daily rows keyed by (trimmed city, upper-cased trimmed country, day).
-4. The daily table is replaced by the merge of its rows and the batch's rows: per key, the reading of the
-   response with the latest fetch time, then the highest (canonical) response id, wins.
+4. The months of the daily table that the batch touches are replaced by the merge of their rows and the
+   batch's rows: per key, the reading of the response with the latest fetch time, then the highest
+   (canonical) response id, wins. Other months are not read or written.
 
 The merge result depends only on the set of responses seen, not on their arrival order or batching, so a
 late response never overwrites a newer one and a replayed batch changes nothing. Progress lives in the
@@ -21,13 +22,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from skyledger.functions.text import country, trim_spaces
 from skyledger.operators.joins import checked_broadcast
 from skyledger.sources import landing as landed
 from skyledger.sources.bronze import spread
 from skyledger.sources.schemas import WEATHER_LANDING, WEATHER_MEASURES
-from skyledger.sources.table_store import TableStore
+from skyledger.sources.table_store import PartitionedTable, TableStore
 
 REGISTRY = "response_registry"
 DAILY = "weather_daily"
@@ -35,6 +37,18 @@ QUARANTINE = "quarantine"
 
 DAILY_COLUMNS = ["date_key", "city", "country_code", *WEATHER_MEASURES, "fetched_at", "loaded_from"]
 
+# Stored daily rows: the reading and the fingerprint of the response it came from.
+DAILY_ROW_SCHEMA = StructType(
+    [
+        StructField("date_key", DateType(), True),
+        StructField("city", StringType(), True),
+        StructField("country_code", StringType(), True),
+        *[StructField(m, DoubleType(), True) for m in WEATHER_MEASURES],
+        StructField("fetched_at", TimestampNTZType(), True),
+        StructField("_fp", StringType(), True),
+    ]
+)
+
 
 def _fingerprint(landing: DataFrame) -> DataFrame:
     others = [c for c in landing.columns if c not in ("response_id", "body")]
@@ -77,8 +91,17 @@ def _newest_per_key(rows: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def daily_store(store: TableStore) -> PartitionedTable:
+    """The keyed daily table, split by calendar month of the day: a key's rows always share a month."""
+    return PartitionedTable(store, DAILY, "_month")
+
+
 def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of landed responses to the registry, quarantine and daily table."""
+    """Apply one micro-batch of landed responses to the registry, quarantine and daily table.
+
+    Only the months the batch touches are read and rewritten, so a small late batch costs little however
+    large the table has grown.
+    """
     fp = _fingerprint(spread(batch)).persist()
     try:
         seen = fp.groupBy("_fp").agg(F.min("response_id").alias("first_id"))
@@ -90,10 +113,16 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         quarantine = landed.weather_quarantine(fp).drop("body", "_fp")
         quarantine.write.mode("overwrite").parquet(f"{store.table_dir(QUARANTINE)}/batch_id={batch_id}")
 
-        rows = _daily_rows(fp)
-        if store.exists(DAILY):
-            rows = store.read(DAILY).select(*rows.columns).unionByName(rows)
-        store.write(DAILY, _newest_per_key(rows, registry))
+        rows = _daily_rows(fp).persist()
+        month = F.date_format("date_key", "yyyy-MM")
+        # The calendar months of one batch: a few hundred values at most, whatever the data size.
+        touched = [r[0] for r in rows.select(month).distinct().collect()]
+        if touched:
+            daily = daily_store(store)
+            current = daily.read(rows.schema, touched)
+            merged = _newest_per_key(current.unionByName(rows), registry).withColumn("_month", month)
+            daily.write(merged, touched)
+        rows.unpersist()
     finally:
         fp.unpersist()
 
@@ -101,7 +130,8 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
 def daily_table(store: TableStore) -> DataFrame:
     """The keyed daily table with `loaded_from`, the canonical id of the response each reading came from."""
     registry = checked_broadcast(store.read(REGISTRY).select("_fp", F.col("first_id").alias("loaded_from")))
-    return store.read(DAILY).join(registry, "_fp").select(*DAILY_COLUMNS)
+    rows = daily_store(store).read(DAILY_ROW_SCHEMA)
+    return rows.join(registry, "_fp").select(*DAILY_COLUMNS)
 
 
 def start_weather_stream(
