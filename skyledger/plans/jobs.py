@@ -25,6 +25,15 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse.from_dir(spark, source_dir)
 
 
+def _written(spark: SparkSession, name: str, df: DataFrame, target: str | None) -> DataFrame:
+    """`df` itself, or, with a target folder, the table `name` after replacing it there with `df`."""
+    if target is None:
+        return df
+    store = TableStore(spark, target)
+    store.write(name, df)
+    return store.read(name)
+
+
 # Silver and the star schema
 
 
@@ -38,25 +47,31 @@ def stg_holidays(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).stg_holidays
 
 
-def holiday_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver table of weather rows joined to same-day holidays."""
-    return _wh(spark, source_dir).silver
+def holiday_enrichment(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Silver table of weather rows joined to same-day holidays; written to `target` when given."""
+    return _written(spark, "silver_weather_holidays", _wh(spark, source_dir).silver, target)
 
 
-def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_date
+def dim_date(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _written(spark, "dim_date", _wh(spark, source_dir).dim_date, target)
 
 
-def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_location
+def dim_location(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _written(spark, "dim_location", _wh(spark, source_dir).dim_location, target)
 
 
-def dim_holiday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_holiday
+def dim_holiday(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _written(spark, "dim_holiday", _wh(spark, source_dir).dim_holiday, target)
 
 
-def fact_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).fact
+def fact_daily_weather(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The daily fact; written to `target` partitioned by year when given."""
+    fact = _wh(spark, source_dir).fact
+    if target is None:
+        return fact
+    store = TableStore(spark, target)
+    store.write(build.FACT_TABLE, fact, partition_by=["year"])
+    return build.read_fact(store)
 
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,28 +92,28 @@ def city_timeline(spark: SparkSession, source_dir: str, city: str | None = None)
 # Gold marts
 
 
-def mart_weather_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.mart_weather_summary(_wh(spark, source_dir).fact)
+def mart_weather_summary(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _written(spark, "mart_weather_summary", marts.mart_weather_summary(_wh(spark, source_dir).fact), target)
 
 
-def mart_per_holiday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.mart_per_holiday(_wh(spark, source_dir).fact)
+def mart_per_holiday(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _written(spark, "mart_per_holiday", marts.mart_per_holiday(_wh(spark, source_dir).fact), target)
 
 
-def mart_yearly_climate_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.mart_yearly_climate_trends(_wh(spark, source_dir).fact)
+def mart_yearly_climate_trends(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _written(spark, "mart_yearly_climate_trends", marts.mart_yearly_climate_trends(_wh(spark, source_dir).fact), target)
 
 
-def mart_monthly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.mart_monthly_seasonality(_wh(spark, source_dir).fact)
+def mart_monthly_seasonality(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _written(spark, "mart_monthly_seasonality", marts.mart_monthly_seasonality(_wh(spark, source_dir).fact), target)
 
 
-def mart_rain_probability(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.mart_rain_probability(_wh(spark, source_dir).fact)
+def mart_rain_probability(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _written(spark, "mart_rain_probability", marts.mart_rain_probability(_wh(spark, source_dir).fact), target)
 
 
-def mart_extreme_weather_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.mart_extreme_weather_events(_wh(spark, source_dir).fact)
+def mart_extreme_weather_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _written(spark, "mart_extreme_weather_events", marts.mart_extreme_weather_events(_wh(spark, source_dir).fact), target)
 
 
 # Per-city insights
@@ -324,13 +339,38 @@ def city_day_grain_check(spark: SparkSession, source_dir: str) -> DataFrame:
 # Table upkeep
 
 
-def latest_weather_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return maintenance.latest_weather_readings(read_weather(spark, source_dir))
+def latest_weather_readings(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Current reading per location and day. With `target`, the bronze rows are merged into the keyed
+    table `latest_readings` there (changed days update, new days insert) and the merged table is returned."""
+    weather = read_weather(spark, source_dir)
+    if target is None:
+        return maintenance.latest_weather_readings(weather)
+    store = TableStore(spark, target)
+    if store.exists("latest_readings"):
+        merged = maintenance.merge_readings(store.read("latest_readings"), weather)
+    else:
+        merged = maintenance.latest_weather_readings(weather)
+    store.write("latest_readings", merged)
+    return store.read("latest_readings")
+
 
+def retention_archive(
+    spark: SparkSession, source_dir: str, as_of: dt.date | None = None, target: str | None = None
+) -> DataFrame:
+    """Bronze weather rows older than five years before `as_of` (default: today, UTC).
 
-def retention_archive(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Bronze weather rows older than five years before `as_of` (default: today, UTC)."""
-    return maintenance.retention_archive(read_weather(spark, source_dir), as_of or _today())
+    With `target`, the archived rows are appended as a new version of `weather_archive` there and the
+    remaining rows replace `weather` there; active plus archive is the whole input.
+    """
+    weather = read_weather(spark, source_dir)
+    active, archived = maintenance.retention_split(weather, as_of or _today())
+    if target is None:
+        return archived
+    store = TableStore(spark, target)
+    previous = store.read("weather_archive") if store.exists("weather_archive") else None
+    store.write("weather_archive", archived if previous is None else previous.unionByName(archived))
+    store.write("weather", active)
+    return archived
 
 
 def source_freshness(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -364,8 +404,13 @@ def request_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     return landed.request_outcomes(_landing(spark, source_dir, "weather_landing"))
 
 
-def weather_payload_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return landed.weather_payload_audit(_landing(spark, source_dir, "weather_landing"))
+def weather_payload_audit(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """One verdict per landed weather response; with `target`, invalid responses are written to the
+    quarantine table `weather_quarantine` there, with their verdict."""
+    landing = _landing(spark, source_dir, "weather_landing")
+    if target is not None:
+        TableStore(spark, target).write("weather_quarantine", landed.weather_quarantine(landing).drop("body"))
+    return landed.weather_payload_audit(landing)
 
 
 def weather_payload_rows(spark: SparkSession, source_dir: str) -> DataFrame:
