@@ -8,6 +8,8 @@ only adds work to the map-side partial aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
@@ -330,35 +332,43 @@ HOT_SHARE = 0.95
 COLD_SHARE = 0.05
 
 
-def extreme_temperature_days(fact: DataFrame, hot: float = HOT_SHARE, cold: float = COLD_SHARE) -> DataFrame:
-    """How many of the pooled hottest and coldest days are holidays versus regular days.
+def extreme_temperature_days(
+    fact: DataFrame, hot: float = HOT_SHARE, cold: float = COLD_SHARE, by: Sequence[str] = ()
+) -> DataFrame:
+    """How many of the hottest and coldest days are holidays versus regular days.
 
     A row's percent rank is (rows with a smaller maximum) / (N - 1), with missing maxima after all values
-    (so they rank as hottest). Instead of sorting all rows in one partition, rows are counted per distinct
-    maximum; DECIMAL(5,2) has fewer than 200,000 values, so the running count over that histogram is
-    small whatever the size of the fact.
+    (so they rank as hottest), over all rows or, with `by` (for example ["city"]), within each group.
+    Instead of sorting all rows in one partition, rows are counted per distinct maximum; DECIMAL(5,2)
+    has fewer than 200,000 values, so the running count runs over that histogram, per group when `by`
+    is given, whatever the size of the fact.
     """
+    keys = list(by)
     per_value = (
         fact.withColumn("day_type", pooled_day_type())
-        .groupBy(TMAX, "day_type")
+        .groupBy(*keys, TMAX, "day_type")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    value_counts = per_value.groupBy(TMAX).agg(F.sum("_n").alias("_v"))
+    value_counts = per_value.groupBy(*keys, TMAX).agg(F.sum("_n").alias("_v"))
     ordered = F.col(TMAX).asc_nulls_last()
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(1))
     ranks = value_counts.select(
+        *keys,
         TMAX,
         F.coalesce(
-            F.sum("_v").over(Window.orderBy(ordered).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("_v").over(group.orderBy(ordered).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_before"),
-        F.sum("_v").over(Window.partitionBy(F.lit(1))).alias("_total"),
+        F.sum("_v").over(group).alias("_total"),
     )
     pr = F.when(F.col("_total") <= 1, F.lit(0.0)).otherwise(
         F.col("_before").cast(DoubleType()) / (F.col("_total") - 1).cast(DoubleType())
     )
-    ranked = per_value.join(ranks, per_value[TMAX].eqNullSafe(ranks[TMAX])).select(
-        "day_type", "_n", pr.alias("_pr")
-    )
-    return ranked.groupBy("day_type").agg(
+    pv, rk = per_value.alias("pv"), ranks.alias("rk")
+    cond = F.col(f"pv.{TMAX}").eqNullSafe(F.col(f"rk.{TMAX}"))
+    for k in keys:
+        cond = cond & F.col(f"pv.{k}").eqNullSafe(F.col(f"rk.{k}"))
+    ranked = pv.join(rk, cond).select(*[F.col(f"pv.{k}").alias(k) for k in keys], "day_type", "_n", pr.alias("_pr"))
+    return ranked.groupBy(*keys, "day_type").agg(
         F.sum(F.when(F.col("_pr") >= hot, F.col("_n")).otherwise(0)).cast(LongType()).alias("top_5pct_hot_days"),
         F.sum(F.when(F.col("_pr") <= cold, F.col("_n")).otherwise(0)).cast(LongType()).alias("bottom_5pct_cold_days"),
         F.sum("_n").cast(LongType()).alias("total_days"),
