@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.session import ensure_checkpoint_dir
+from skyledger.session import ensure_checkpoint_dir, materialize
 
 _PART = "_seq_part"
 _POS = "_seq_pos"
@@ -44,12 +44,11 @@ def sequential_ids(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or _default_partitions(df)
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, *range_keys)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     # One row per partition: how many rows come before it. The window sees at most `n` rows.
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_seq_n"))

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import marts, staging, star
-from skyledger.session import ensure_checkpoint_dir
+from skyledger.session import materialize
 from skyledger.sources.bronze import input_signature, read_holidays, read_weather
 
 BRONZE_TABLES = ("weather_obs", "holiday_obs")
@@ -65,8 +65,7 @@ class Warehouse:
         """The silver table, checkpointed when first used: the fact, the quality report and the layer
         audit all read it, and a written copy cuts the lineage back to bronze."""
         silver = star.holiday_enrichment(self.stg_weather, self.stg_holidays, holiday_bound=self.holidays)
-        ensure_checkpoint_dir(self.spark)
-        return silver.checkpoint(eager=True)
+        return materialize(silver)
 
     @cached_property
     def weather_keys(self) -> DataFrame:
@@ -89,7 +88,7 @@ class Warehouse:
     def fact(self) -> DataFrame:
         # Checkpointed once, so reports read the built fact instead of rebuilding it from bronze.
         fact = star.fact_daily_weather(self.silver, self.dim_location, self.dim_holiday, holiday_bound=self.holidays)
-        return fact.checkpoint(eager=True)
+        return materialize(fact)
 
     def mart(self, name: str) -> DataFrame:
         """One of the six marts by name, e.g. 'mart_weather_summary'."""

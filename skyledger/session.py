@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: naive timestamps stay local calendar days, ANSI arithmetic fails loudly on
 # overflow, and adaptive execution re-plans joins and partition counts at runtime.
@@ -62,3 +63,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running skyledger jobs")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-ckpt-"))
     return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint `df` to the shared checkpoint folder, computing it once.
+
+    An eager checkpoint runs the plan for its count and again for the write; persisting first lets the
+    write read the persisted partitions (memory, spilling to disk) instead of recomputing them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.checkpoint(eager=True)
+    held.unpersist()
+    return out
