@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +58,13 @@ def temperate_season(month: Column | str) -> Column:
 def timestamp_text(ts: Column | str) -> Column:
     """A naive timestamp as 'yyyy-MM-dd HH:mm:ss' text."""
     return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+
+
+def ntz_literal(ts: dt.datetime) -> Column:
+    """A naive timestamp literal that does not depend on the session or process time zone."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def parse_day(text: Column | str) -> Column:
+    """'yyyy-MM-dd' text to a naive timestamp at midnight; null if null or unparsable."""
+    return F.try_to_date(_col(text), "yyyy-MM-dd").cast("timestamp_ntz")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType
 
+from skyledger.functions.calendar import ntz_literal
 from skyledger.sources import landing as landed
 from skyledger.sources.schemas import WEATHER_MEASURES
 from skyledger.sources.table_store import TableStore
@@ -71,7 +72,7 @@ def ingest_request_plan(locations: DataFrame, as_of: dt.date, years: int = 5) ->
 
 def lineage_stamp(df: DataFrame, source: str, run_ts: dt.datetime) -> DataFrame:
     """Add the source name, the run's batch id (UTC yyyyMMdd_HHmmss) and its ingest time to every row."""
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(run_ts)
     return df.withColumns(
         {
             "_source_system": F.lit(source),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, MapType, StringType, StructField, StructType
 
+from skyledger.functions.calendar import parse_day
 from skyledger.operators.joins import checked_broadcast
 from skyledger.sources.schemas import HOLIDAY_ELEMENT, WEATHER_MEASURES
 
@@ -80,7 +81,7 @@ def weather_payload_audit(landing: DataFrame) -> DataFrame:
 
 def _parse_day(text: Column) -> Column:
     """'yyyy-MM-dd' text to a naive timestamp at midnight; null if null or unparsable."""
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("timestamp_ntz")
+    return parse_day(text)
 
 
 def weather_payload_rows(landing: DataFrame) -> DataFrame:
