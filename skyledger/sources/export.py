@@ -60,14 +60,15 @@ def bi_export(
 
 
 def json_reports(weather: DataFrame, holidays: DataFrame) -> dict[str, DataFrame]:
-    """The seven named raw reports served as JSON records."""
+    """The seven named raw reports served as JSON records, in the shape of the JSON report feed: the summary
+    without the rain total, the yearly report without the day count, the wettest holidays in rank order."""
     return {
         "summary": raw.raw_summary(weather, holidays).drop("total_precipitation"),
         "per_holiday": raw.raw_per_holiday(weather, holidays),
         "yearly": raw.raw_yearly(weather).drop("days_recorded"),
         "monthly": raw.raw_monthly(weather, holidays),
-        "rain_probability": raw.raw_rain_probability(weather, holidays).drop("rainy_days"),
-        "wettest_holidays": raw.raw_wettest_holidays(weather, holidays),
+        "rain_probability": raw.raw_rain_probability(weather, holidays),
+        "wettest_holidays": raw.raw_wettest_holidays(weather, holidays).orderBy("rank").drop("rank"),
         "timeline": raw.raw_timeline(weather, holidays),
     }
 
