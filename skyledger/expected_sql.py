@@ -31,6 +31,7 @@ INSIGHTS = [
     "pooled_yearly_trend",
     "weekend_vs_weekday_holidays",
     "extreme_temperature_days",
+    "yearly_holiday_effect",
 ]
 RAW = [
     "raw_flat_fact",

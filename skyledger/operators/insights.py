@@ -79,6 +79,30 @@ def holiday_effect(fact: DataFrame) -> DataFrame:
     )
 
 
+def yearly_holiday_effect(fact: DataFrame) -> DataFrame:
+    """Per city name and year: holiday and regular-day means of maximum temperature and rain, and the
+    holiday-minus-regular differences, to see whether the holiday effect changes from year to year.
+
+    Means are unrounded; a difference is null when either side has no reading that year.
+    """
+    hol = F.col("is_holiday")
+    reg = ~hol
+    stats = fact.groupBy("city", "year").agg(
+        F.count_if(hol).cast(LongType()).alias("holiday_days"),
+        F.count_if(reg).cast(LongType()).alias("regular_days"),
+        exact_mean(_on(hol, TMAX)).alias("avg_max_holiday"),
+        exact_mean(_on(reg, TMAX)).alias("avg_max_regular"),
+        exact_mean(_on(hol, RAIN)).alias("avg_precip_holiday"),
+        exact_mean(_on(reg, RAIN)).alias("avg_precip_regular"),
+    )
+    return stats.withColumns(
+        {
+            "temp_diff": F.col("avg_max_holiday") - F.col("avg_max_regular"),
+            "precip_diff": F.col("avg_precip_holiday") - F.col("avg_precip_regular"),
+        }
+    )
+
+
 def rain_verdict(fact: DataFrame, rainy_mm: float = RAINY_MM, heavy_mm: float = HEAVY_MM) -> DataFrame:
     """Per city: rainy and heavy-rain shares on holidays and regular days, and whether holidays are rainier."""
     hol = F.col("is_holiday")
@@ -624,3 +648,19 @@ FROM (
 ) r
 GROUP BY day_type
 """
+
+# Holiday effect per city and year.
+YEARLY_HOLIDAY_EFFECT_SQL = """
+SELECT city, year, holiday_days, regular_days, avg_max_holiday, avg_max_regular, avg_precip_holiday,
+  avg_precip_regular, avg_max_holiday - avg_max_regular AS temp_diff,
+  avg_precip_holiday - avg_precip_regular AS precip_diff
+FROM (
+  SELECT city, year, CAST(count(*) FILTER (WHERE is_holiday) AS BIGINT) AS holiday_days,
+    CAST(count(*) FILTER (WHERE NOT is_holiday) AS BIGINT) AS regular_days,
+    avg(temperature_2m_max) FILTER (WHERE is_holiday) AS avg_max_holiday,
+    avg(temperature_2m_max) FILTER (WHERE NOT is_holiday) AS avg_max_regular,
+    avg(precipitation_sum) FILTER (WHERE is_holiday) AS avg_precip_holiday,
+    avg(precipitation_sum) FILTER (WHERE NOT is_holiday) AS avg_precip_regular
+  FROM fact GROUP BY city, year
+) s
+"""

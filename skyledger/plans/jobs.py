@@ -128,6 +128,10 @@ def holiday_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.holiday_effect(_wh(spark, source_dir).fact)
 
 
+def yearly_holiday_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.yearly_holiday_effect(_wh(spark, source_dir).fact)
+
+
 def rain_verdict(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.rain_verdict(_wh(spark, source_dir).fact)
 
