@@ -52,8 +52,8 @@ PIVOTS = [
     "pivot_monthly_by_day_type",
     "pivot_monthly_by_city_day_type",
 ]
-QUALITY = ["check_not_null", "check_unique", "check_relationships", "city_day_grain_check"]
-MAINTENANCE = ["latest_weather_readings", "retention_archive", "source_freshness"]
+QUALITY = ["check_not_null", "check_unique", "check_relationships", "city_day_grain_check", "holiday_variant_report"]
+MAINTENANCE = ["latest_weather_readings", "retention_archive", "source_freshness", "load_corrections"]
 TOPK = ["wettest_holidays", "hottest_dry_holidays", "wettest_holidays_per_city", "hottest_dry_holidays_per_city"]
 
 

@@ -358,6 +358,16 @@ def latest_weather_readings(spark: SparkSession, source_dir: str, target: str |
     return store.read("latest_readings")
 
 
+def load_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose reading a later bronze load revised, with the size of each change."""
+    return maintenance.load_corrections(read_weather(spark, source_dir))
+
+
+def holiday_variant_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holidays listed under more than one variant in a country, with the years of each variant."""
+    return quality.holiday_variant_report(_wh(spark, source_dir).stg_holidays)
+
+
 def retention_archive(
     spark: SparkSession, source_dir: str, as_of: dt.date | None = None, target: str | None = None
 ) -> DataFrame:
