@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def checked_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
+def checked_broadcast(
+    side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None
+) -> DataFrame:
     """Return `side` with a broadcast hint if it holds at most `max_rows` rows, else unchanged.
 
     `bound` may be a cheaper frame with at least as many rows as `side` (for example the input of a

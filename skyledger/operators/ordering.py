@@ -102,7 +102,9 @@ def grouped_sequential_ids(
     offsets = sizes.select(
         group,
         F.coalesce(
-            F.sum("_seq_g").over(Window.orderBy(F.col(group).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_seq_g").over(
+                Window.orderBy(F.col(group).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+            ),
             F.lit(0),
         ).alias("_seq_off"),
     )
@@ -123,6 +125,9 @@ def grouped_sequential_ids(
     start = F.col("_seq_first") + F.col("_seq_chunk") * F.lit(chunk)
     many = (
         chunks.repartition("_seq_first", "_seq_chunk")
-        .select(*columns, F.explode(F.sequence(start, F.least(start + F.lit(chunk - 1), F.col("_seq_last")))).alias(id_col))
+        .select(
+            *columns,
+            F.explode(F.sequence(start, F.least(start + F.lit(chunk - 1), F.col("_seq_last")))).alias(id_col),
+        )
     )
     return few.unionByName(many)

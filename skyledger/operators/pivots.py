@@ -2,8 +2,8 @@
 
 Each value is the mean of already rounded mart values, rounded again to 1 place, so a pivot agrees with
 the mart a reader sees next to it. Day-type columns are fixed (a pivot with a known value list); city
-columns are a map from city name to value, so the schema does not depend on the data. The maps hold
-one entry per city in the pivot's city list; pass `cities` to bound them for very large deployments.
+columns are a map from city name to value, so the schema does not depend on the data. A map row is built
+in one task, so a pivot over more than MAX_MAP_CITIES cities refuses to run unless `cities` names them.
 """
 
 from __future__ import annotations
@@ -41,8 +41,17 @@ def pivot_rain_by_day_type(rain_probability: DataFrame) -> DataFrame:
     return _day_type_pivot(rain_probability, ["city"], "pct_rainy", ("holiday_rain_pct", "regular_day_rain_pct"))
 
 
+# Most cities one map may hold. A row's map is built in one task, so a larger pivot must name its cities.
+MAX_MAP_CITIES = 100_000
+
+
 def _city_map(df: DataFrame, row_key: Column, value: Column, name: str) -> DataFrame:
-    """One row per `row_key` with a map from city to the re-rounded mean of `value` over its rows."""
+    """One row per `row_key` with a map from city to the re-rounded mean of `value` over its rows.
+
+    Refuses (ValueError) when the input holds more than MAX_MAP_CITIES distinct cities: pass `cities`.
+    """
+    if df.select("city").distinct().limit(MAX_MAP_CITIES + 1).count() > MAX_MAP_CITIES:
+        raise ValueError(f"more than {MAX_MAP_CITIES} cities for one map row; pass a `cities` list")
     per_city = df.groupBy(row_key.alias("_row"), "city").agg(raw_mean_rounded(value, 1).alias("_v"))
     return per_city.groupBy("_row").agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("city"), F.col("_v")))).alias(name)
@@ -70,7 +79,8 @@ def pivot_yearly_precip_by_city(yearly: DataFrame, cities: Sequence[str] | None
 def pivot_monthly_by_day_type(monthly: DataFrame, city: str) -> DataFrame:
     """For one city name: month rows ('01-Jan' ...) with holiday and regular-day mean maximum temperature."""
     rows = monthly.where(F.col("city") == F.lit(city))
-    out = _day_type_pivot(rows, [month_label("month").alias("month")], "avg_max_temp", ("holiday_max", "regular_day_max"))
+    names = ("holiday_max", "regular_day_max")
+    out = _day_type_pivot(rows, [month_label("month").alias("month")], "avg_max_temp", names)
     return out.orderBy("month")
 
 

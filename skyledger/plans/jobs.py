@@ -101,11 +101,13 @@ def mart_per_holiday(spark: SparkSession, source_dir: str, target: str | None =
 
 
 def mart_yearly_climate_trends(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    return _written(spark, "mart_yearly_climate_trends", marts.mart_yearly_climate_trends(_wh(spark, source_dir).fact), target)
+    mart = marts.mart_yearly_climate_trends(_wh(spark, source_dir).fact)
+    return _written(spark, "mart_yearly_climate_trends", mart, target)
 
 
 def mart_monthly_seasonality(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    return _written(spark, "mart_monthly_seasonality", marts.mart_monthly_seasonality(_wh(spark, source_dir).fact), target)
+    mart = marts.mart_monthly_seasonality(_wh(spark, source_dir).fact)
+    return _written(spark, "mart_monthly_seasonality", mart, target)
 
 
 def mart_rain_probability(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -113,7 +115,8 @@ def mart_rain_probability(spark: SparkSession, source_dir: str, target: str | No
 
 
 def mart_extreme_weather_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    return _written(spark, "mart_extreme_weather_events", marts.mart_extreme_weather_events(_wh(spark, source_dir).fact), target)
+    mart = marts.mart_extreme_weather_events(_wh(spark, source_dir).fact)
+    return _written(spark, "mart_extreme_weather_events", mart, target)
 
 
 # Per-city insights
@@ -409,7 +412,9 @@ def _landing(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_table(spark, source_dir, name)
 
 
-def ingest_request_plan(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, years: int = 5) -> DataFrame:
+def ingest_request_plan(
+    spark: SparkSession, source_dir: str, as_of: dt.date | None = None, years: int = 5
+) -> DataFrame:
     """Fetch requests for a run on `as_of` (default: today, UTC) from the configured locations."""
     return ingest.ingest_request_plan(_landing(spark, source_dir, "locations"), as_of or _today(), years)
 

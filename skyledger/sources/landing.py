@@ -128,7 +128,14 @@ def request_outcomes(landing: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     ).select(
-        "request_id", "city", "country_code", "attempts", "final_status", "succeeded", "first_fetched_at", "last_fetched_at"
+        "request_id",
+        "city",
+        "country_code",
+        "attempts",
+        "final_status",
+        "succeeded",
+        "first_fetched_at",
+        "last_fetched_at",
     )
 
 

@@ -47,7 +47,9 @@ def test_extremes_per_city_match_a_window(fact):
     ranked = fact.select(
         "city",
         insights.pooled_day_type().alias("day_type"),
-        F.percent_rank().over(Window.partitionBy("city").orderBy(F.col("temperature_2m_max").asc_nulls_last())).alias("pr"),
+        F.percent_rank()
+        .over(Window.partitionBy("city").orderBy(F.col("temperature_2m_max").asc_nulls_last()))
+        .alias("pr"),
     )
     want = {
         (r.city, r.day_type): (r.h, r.c, r.t)

@@ -79,9 +79,8 @@ def test_ingest_run_and_empty_batch(spark, folder):
     target = fresh()
     bronze = jobs.ingest_weather_landing(spark, folder, run_ts=run_ts, target=target)
     assert bronze.count() == jobs.weather_payload_rows(spark, folder).count()
-    assert {(r._source_system, r._batch_id) for r in bronze.select("_source_system", "_batch_id").distinct().collect()} == {
-        ("weather_api", "20260208_060000")
-    }
+    lineage = bronze.select("_source_system", "_batch_id").distinct().collect()
+    assert {(r._source_system, r._batch_id) for r in lineage} == {("weather_api", "20260208_060000")}
     store = TableStore(spark, target)
     assert store.read("request_outcomes").count() == jobs.request_outcomes(spark, folder).count()
     # A later run whose responses all failed leaves the bronze table as it was.
