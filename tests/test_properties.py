@@ -59,3 +59,15 @@ def test_extremes_per_city_match_a_window(fact):
         ).collect()
     }
     assert got == want
+
+
+def test_city_map_pivot_refuses_too_many_cities(fact, monkeypatch):
+    from skyledger.operators import pivots
+
+    yearly = marts.mart_yearly_climate_trends(fact)
+    monkeypatch.setattr(pivots, "MAX_MAP_CITIES", 3)
+    with pytest.raises(ValueError):
+        pivots.pivot_yearly_temp_by_city(yearly)
+    cities = [r.city for r in yearly.select("city").distinct().limit(2).collect()]
+    out = pivots.pivot_yearly_temp_by_city(yearly, cities).collect()
+    assert all(set(r.max_temp_by_city) <= set(cities) for r in out)
