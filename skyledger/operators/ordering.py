@@ -1,9 +1,14 @@
 """Global numbering without funnelling rows through one partition.
 
 A plain `row_number()` or `dense_rank()` over a window with no partition key moves every row into a
-single task. `sequential_ids` instead range-partitions the rows on their sort key, numbers rows inside
-each partition, and adds the row count of all earlier partitions. Only one small row per partition
-passes through a single task.
+single task. Two replacements:
+
+- `sequential_ids`, for rows that are all distinct (dimension members): range-partition on the sort
+  key, number rows inside each partition, and add the row count of all earlier partitions. Only one
+  small row per partition passes through a single task.
+- `grouped_sequential_ids`, for rows with copies (the fact): collapse copies, number distinct rows by a
+  running count within a bounded group (the day), add the counts of earlier groups, and expand the
+  copies again in chunks. Only one small row per group passes through a single task.
 """
 
 from __future__ import annotations
