@@ -24,10 +24,6 @@ _PART = "_seq_part"
 _POS = "_seq_pos"
 
 
-def _default_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def sequential_ids(
     df: DataFrame,
     range_keys: Sequence[Column],
@@ -48,9 +44,11 @@ def sequential_ids(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or _default_partitions(df)
+    # Without a partition count, adaptive execution may merge adjacent small range partitions, which
+    # keeps their order; the partition ids are then fixed by the checkpoint below.
+    ranged_input = df.repartitionByRange(partitions, *range_keys) if partitions else df.repartitionByRange(*range_keys)
     ranged = materialize(
-        df.repartitionByRange(n, *range_keys)
+        ranged_input
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
