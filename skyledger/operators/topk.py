@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from skyledger.functions.numeric import round_half_away
 from skyledger.operators.joins import checked_broadcast
 
 TMAX, RAIN = "temperature_2m_max", "precipitation_sum"
@@ -66,11 +67,18 @@ def hottest_dry_holidays(fact: DataFrame, dim_holiday: DataFrame, k: int = 5) ->
 PER_CITY_COLUMNS = ["city", "rank", "date_key", "country_code", "holiday_name", RAIN, TMAX]
 
 
-def wettest_holidays_per_city(fact: DataFrame, k: int = 10) -> DataFrame:
-    """Per city name, the k wettest holiday observations."""
+def wettest_holidays_per_city(fact: DataFrame, k: int = 10, decimals: int | None = None) -> DataFrame:
+    """Per city name, the k wettest holiday observations.
+
+    With `decimals` (the dashboard shows k = 5 at 1 place), rain and maximum temperature are rounded half
+    away from zero after ranking, as doubles.
+    """
     order = [F.col(RAIN).desc_nulls_last(), *_tie_breaks("date_key", "holiday_name", "country_code", TMAX)]
     rows = fact.where(F.col("is_holiday")).select("city", "date_key", "country_code", "holiday_name", RAIN, TMAX)
-    return top_k_per_group(rows, ["city"], order, k).select(*PER_CITY_COLUMNS)
+    top = top_k_per_group(rows, ["city"], order, k).select(*PER_CITY_COLUMNS)
+    if decimals is None:
+        return top
+    return top.withColumns({c: round_half_away(F.col(c), decimals) for c in (RAIN, TMAX)})
 
 
 def hottest_dry_holidays_per_city(fact: DataFrame, k: int = 5) -> DataFrame:

@@ -71,3 +71,16 @@ def test_city_map_pivot_refuses_too_many_cities(fact, monkeypatch):
     cities = [r.city for r in yearly.select("city").distinct().limit(2).collect()]
     out = pivots.pivot_yearly_temp_by_city(yearly, cities).collect()
     assert all(set(r.max_temp_by_city) <= set(cities) for r in out)
+
+
+def test_rounded_per_city_top_k_keeps_the_ranking(fact):
+    from skyledger.operators import topk
+
+    exact = {(r.city, r.rank): r for r in topk.wettest_holidays_per_city(fact, k=5).collect()}
+    rounded = {(r.city, r.rank): r for r in topk.wettest_holidays_per_city(fact, k=5, decimals=1).collect()}
+    assert set(exact) == set(rounded)
+    for key, r in rounded.items():
+        e = exact[key]
+        assert (r.date_key, r.holiday_name) == (e.date_key, e.holiday_name)
+        if e.precipitation_sum is not None:
+            assert abs(r.precipitation_sum - float(e.precipitation_sum)) <= 0.05 + 1e-9
