@@ -179,3 +179,20 @@ def test_city_verdicts(wh):
     assert effect["Alder"].precip_verdict == "wetter"
     verdict = {r.city: r.verdict for r in insights.rain_verdict(wh.fact).collect()}
     assert verdict == {"Alder": "less rainy", "Birch": "rainier"}
+
+
+def test_city_without_holidays_gets_null_verdicts(spark):
+    # A made-up city in a country with no calendar.
+    extra = [(day(d), 10.0 + d, 5.0, 1.0, "Dune", "XK", *LINEAGE) for d in (1, 2, 3)]
+    weather, holidays = frames(spark)
+    weather = weather.unionByName(spark.createDataFrame(extra, BRONZE_WEATHER))
+    wh = Warehouse(weather, holidays)
+    effect = {r.city: r for r in insights.holiday_effect(wh.fact).collect()}["Dune"]
+    assert (effect.holiday_days, effect.regular_days) == (0, 3)
+    assert effect.avg_max_holiday is None and effect.temp_diff is None
+    assert effect.temp_verdict is None and effect.precip_verdict is None
+    verdicts = {r.city: r for r in insights.rain_verdict(wh.fact).collect()}
+    assert verdicts["Dune"].pct_rainy_holiday is None and verdicts["Dune"].verdict is None
+    stats = insights.city_holiday_stats(wh.fact)
+    assert "Dune" not in {r.city for r in insights.best_worst_holiday(stats).collect()}
+    assert "Dune" not in {r.city for r in insights.holiday_months(wh.fact).collect()}
