@@ -7,6 +7,7 @@ names so the tests can run each one next to the Spark job and compare results.
 from __future__ import annotations
 
 from skyledger.functions.sqltext import with_ctes
+from skyledger.plans import build
 from skyledger.operators import insights, maintenance, marts, pivots, quality, raw, staging, star, topk
 from skyledger.sources import ingest, landing
 from skyledger.streaming import weather_stream
@@ -92,6 +93,7 @@ def statements() -> dict[str, str]:
     out["holiday_payload_rows"] = landing.HOLIDAY_PAYLOAD_ROWS_SQL
     out["ingest_request_plan"] = ingest.INGEST_REQUEST_PLAN_SQL
     out["stream_weather_landing"] = weather_stream.STREAM_WEATHER_LANDING_SQL
+    out["layer_row_counts"] = with_ctes(marts_ctes, build.LAYER_ROW_COUNTS_SQL)
     out["holiday_ranking"] = with_ctes(
         [*G, ("mart_per_holiday", marts.MART_PER_HOLIDAY_SQL)], topk.HOLIDAY_RANKING_SQL
     )

@@ -81,3 +81,25 @@ def staging_views(wh: Warehouse) -> None:
     """Expose the cleaned bronze tables as the views `stg_weather` and `stg_holidays`."""
     staging.stg_weather(wh.weather).createOrReplaceTempView("stg_weather")
     staging.stg_holidays(wh.holidays).createOrReplaceTempView("stg_holidays")
+
+
+# Row counts of every layer, over the gold and mart expressions of the expected-result SQL.
+LAYER_ROW_COUNTS_SQL = """
+SELECT 'bronze' AS layer, 'weather' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM weather_obs
+UNION ALL SELECT 'bronze', 'holidays', count(*) FROM holiday_obs
+UNION ALL SELECT 'raw', 'weather', count(*) FROM weather_obs
+UNION ALL SELECT 'raw', 'holidays', count(*) FROM holiday_obs
+UNION ALL SELECT 'silver', 'stg_weather', count(*) FROM stg_weather
+UNION ALL SELECT 'silver', 'stg_holidays', count(*) FROM stg_holidays
+UNION ALL SELECT 'silver', 'silver_weather_holidays', count(*) FROM silver
+UNION ALL SELECT 'gold', 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'gold', 'dim_location', count(*) FROM dim_location
+UNION ALL SELECT 'gold', 'dim_holiday', count(*) FROM dim_holiday
+UNION ALL SELECT 'gold', 'fact_daily_weather', count(*) FROM fact
+UNION ALL SELECT 'gold', 'mart_weather_summary', count(*) FROM mart_weather_summary
+UNION ALL SELECT 'gold', 'mart_per_holiday', count(*) FROM mart_per_holiday
+UNION ALL SELECT 'gold', 'mart_yearly_climate_trends', count(*) FROM mart_yearly_climate_trends
+UNION ALL SELECT 'gold', 'mart_monthly_seasonality', count(*) FROM mart_monthly_seasonality
+UNION ALL SELECT 'gold', 'mart_rain_probability', count(*) FROM mart_rain_probability
+UNION ALL SELECT 'gold', 'mart_extreme_weather_events', count(*) FROM mart_extreme_weather_events
+"""
