@@ -94,6 +94,7 @@ def statements() -> dict[str, str]:
     out["ingest_request_plan"] = ingest.INGEST_REQUEST_PLAN_SQL
     out["stream_weather_landing"] = weather_stream.STREAM_WEATHER_LANDING_SQL
     out["layer_row_counts"] = with_ctes(marts_ctes, build.LAYER_ROW_COUNTS_SQL)
+    out["run_quality_tests"] = with_ctes(marts_ctes, quality.QUALITY_REPORT_SQL)
     out["holiday_ranking"] = with_ctes(
         [*G, ("mart_per_holiday", marts.MART_PER_HOLIDAY_SQL)], topk.HOLIDAY_RANKING_SQL
     )
