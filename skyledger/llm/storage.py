@@ -1,0 +1,21 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from skyledger.session import ensure_checkpoint_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` once as Parquet under the session's checkpoint folder and read it back.
+
+    This cuts the lineage: later steps read files that survive the loss of an executor, and Spark knows
+    the table's real size when it plans joins.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
