@@ -6,17 +6,24 @@ Every job takes a session and the folder, works on the whole table and returns i
 from __future__ import annotations
 
 import hashlib
+import os
+import uuid
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import benchmark_overlaps
 from skyledger.llm.exact_dedup import exact_duplicates
+from skyledger.llm.line_dedup import without_repeated_lines
 from skyledger.llm.mixing import mix, repeating_weights, word_count
+from skyledger.llm.passages import repeated_passages
 from skyledger.llm.secret_scan import PATTERNS, listed, secret_spans
 from skyledger.llm.sharding import shard_rows
 from skyledger.llm.simhash import near_duplicates
+from skyledger.llm.token_files import read_token_files, write_token_files
 from skyledger.llm.toxicity import toxicity, train
+from skyledger.session import ensure_checkpoint_dir
 
 SHARDS = 40
 SEED = 20_240_601
@@ -57,6 +64,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_rows(docs, SHARDS, SEED).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    return without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels that are not held out."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
@@ -65,6 +77,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write every document's token ids to files and report on each document from what they hold.
+
+    `tokenizer_dir` defaults to the folder that the environment variable TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tokens-{uuid.uuid4().hex}"
+    write_token_files(table(spark, folder, "documents"), path, tokenizer, end_id=1, by_word=True)
+    found = read_token_files(spark.read.parquet(path), lambda ids: zlib.crc32(ids.astype("<u4")))
+    return found.withColumnRenamed("digest", "ids_crc32")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that repeat benchmark items, with the items and the words where they do."""
     return benchmark_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
@@ -103,3 +127,8 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     docs = docs.select("doc_id", "text", digest("text").alias("text_sha256"))
     return exact_duplicates(docs, carried=["text_sha256"])
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that occur before, with where they occur first."""
+    return repeated_passages(table(spark, folder, "documents"))
