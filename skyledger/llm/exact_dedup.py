@@ -11,6 +11,7 @@ Texts are equal when they are the same after lower-casing A-Z only.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,9 @@ CHUNK_BYTES = 1 << 20
 FIELDS = ((2_147_483_647, 1_203_947_161), (2_147_483_629, 911_382_323))
 
 
+@cache
 def _powers(field: tuple[int, int], n: int) -> np.ndarray:
-    """base^(n - 1), ..., base, 1 in the field."""
+    """base^(n - 1), ..., base, 1 in the field; each worker makes them once."""
     out = np.ones(n, dtype=np.int64)
     done = 1
     while done < n:
@@ -84,13 +86,12 @@ def exact_duplicates(
     key = ["doc_id", *carried, "mark", "size"]
     pieces = docs.select("doc_id", *carried, "mark", size.alias("size"), _chunks(F.col("text").cast("binary"), chunk_bytes))
     far = pieces.where(F.col("size") > chunk_bytes).repartition("doc_id", "chunk.at")
-    powers = [_powers(f, chunk_bytes) for f in fields]
 
     def add(chunks: pd.Series, after: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(
             {
-                name: [chunk_hash(c, int(n), f, p) for c, n in zip(chunks, after)]
-                for name, f, p in zip(("a", "b"), fields, powers)
+                name: [chunk_hash(c, int(n), field, _powers(field, chunk_bytes)) for c, n in zip(chunks, after)]
+                for name, field in zip(("a", "b"), fields)
             },
             dtype="int64",
         )

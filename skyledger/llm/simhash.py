@@ -25,7 +25,7 @@ from skyledger.llm.components import connected_components
 from skyledger.llm.storage import stored
 
 #: Fingerprints a task should find at a value of the leading bits, and variants it sorts at once.
-_PER_PREFIX, _AT_ONCE = 2048, 1 << 22
+_PER_PREFIX, _AT_ONCE = 512, 1 << 21
 
 
 def simhash(text: str | None, shingle_words: int) -> int:

@@ -39,7 +39,7 @@ def features(text: str | None) -> np.ndarray:
         stems = stems << np.uint64(16) | letter.astype(np.uint64) & np.uint64(0xFFFF)
     kinds = [n_grams(words, (0,)), n_grams(stems, (0,)) + np.uint64(1), n_grams(words, (0, 1)), n_grams(words, (0, 2))]
     hashed = np.concatenate(kinds) >> np.uint64(64 - BITS)
-    return np.unique(np.r_[np.uint64(0), hashed]).astype(np.int64)
+    return np.unique(np.r_[np.uint64(0), hashed]).astype(np.int32)
 
 
 def fit(rows: list[tuple[np.ndarray, int]]) -> np.ndarray:
@@ -77,7 +77,7 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     )
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [(f.astype(np.int64), y) for b in batches for f, y in zip(b["features"], b["toxic"])]
+        rows = [(f, y) for b in batches for f, y in zip(b["features"], b["toxic"])]
         weights = fit(rows)
         kept = np.flatnonzero(weights)
         yield pd.DataFrame({"at": kept, "weight": weights[kept]})
