@@ -52,6 +52,8 @@ PIVOTS = [
     "pivot_yearly_precip_by_city",
     "pivot_monthly_by_day_type",
     "pivot_monthly_by_city_day_type",
+    "yearly_by_city",
+    "monthly_by_city",
 ]
 QUALITY = ["check_not_null", "check_unique", "check_relationships", "city_day_grain_check", "holiday_variant_report"]
 MAINTENANCE = ["latest_weather_readings", "retention_archive", "source_freshness", "load_corrections"]

@@ -28,11 +28,12 @@ def to_decimal_half_away(x: Column | str, precision: int, scale: int) -> Column:
 
     The scaled value is split into its integer part and fraction with exact double arithmetic, so the
     rounding needs no BigDecimal per row. The rounded integer divided by 10^scale is the double nearest
-    that decimal, which casts to exactly it. A value that does not fit fails the job under ANSI mode.
+    that decimal, which casts to exactly it. NaN and values that do not fit fail the job.
     """
     x = F.col(x) if isinstance(x, str) else x
     factor = float(10**scale)
-    scaled = x.cast(DoubleType()) * F.lit(factor)
+    x = F.when(F.isnan(x.cast(DoubleType())), F.raise_error(F.lit("NaN is no decimal"))).otherwise(x.cast(DoubleType()))
+    scaled = x * F.lit(factor)
     whole = F.floor(F.abs(scaled))
     magnitude = F.when(F.abs(scaled) - whole >= F.lit(0.5), whole + F.lit(1)).otherwise(whole)
     rounded = F.when(scaled < 0, -magnitude).otherwise(magnitude)

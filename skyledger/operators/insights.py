@@ -16,7 +16,6 @@ from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
 
 from skyledger.functions.calendar import MONTH_ABBR, is_weekend, month_abbr
 from skyledger.functions.numeric import decimal_sum_rounded, exact_mean, mean_rounded, percent, raw_percent
-from skyledger.operators.joins import checked_broadcast
 from skyledger.operators.marts import HEAVY_MM, RAINY_MM
 
 TMAX, TMIN, RAIN = "temperature_2m_max", "temperature_2m_min", "precipitation_sum"
@@ -267,7 +266,7 @@ def pooled_day_type_summary(fact: DataFrame) -> DataFrame:
 
 def pooled_per_holiday(fact: DataFrame, dim_holiday: DataFrame) -> DataFrame:
     """Weather per holiday name over all countries, warmest first (an id held twice doubles its rows)."""
-    names = checked_broadcast(dim_holiday.select("holiday_id", F.col("holiday_name").alias("_dim_name")))
+    names = dim_holiday.select("holiday_id", F.col("holiday_name").alias("_dim_name"))
     return (
         fact.where(_is_holiday())
         .select("holiday_id", TMAX, TMIN, RAIN)

@@ -1,14 +1,9 @@
 """Global numbering without funnelling rows through one partition.
 
 A plain `row_number()` or `dense_rank()` over a window with no partition key moves every row into a
-single task. Two replacements:
-
-- `sequential_ids`, for rows that are all distinct (dimension members): range-partition on the sort
-  key, number rows inside each partition, and add the row count of all earlier partitions. Only one
-  small row per partition passes through a single task.
-- `grouped_sequential_ids`, for rows with copies (the fact): collapse copies, number distinct rows by a
-  running count within a bounded group (the day), add the counts of earlier groups, and expand the
-  copies again in chunks. Only one small row per group passes through a single task.
+single task. `sequential_ids` range-partitions on the sort key instead, numbers rows inside each
+partition, and adds the row count of all earlier partitions. Only one small row per partition passes
+through a single task.
 """
 
 from __future__ import annotations
@@ -18,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.session import ensure_checkpoint_dir, materialize
+from skyledger.session import materialize
 
 _PART = "_seq_part"
 _POS = "_seq_pos"
@@ -36,16 +31,14 @@ def sequential_ids(
     `range_keys` must be a prefix of `order`; rows equal on it land in one partition, and `order` must
     tell apart any rows that are not identical, so the numbering is the same on every run.
 
-    The ranged rows, with their partition and position already assigned, are checkpointed to the
-    session's shared checkpoint folder before the offsets are counted. Offsets and ids then come from
+    The ranged rows, with their partition and position already assigned, are written to the session's
+    shared checkpoint folder before the offsets are counted. Offsets and ids then come from
     the same materialized rows. Re-running the range shuffle could draw other range bounds, because
-    Spark seeds the sample by RDD id. The checkpoint also spares the upstream plan a rerun if an
+    Spark seeds the sample by RDD id. The written table also spares the upstream plan a rerun if an
     executor is lost.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     # Without a partition count, adaptive execution may merge adjacent small range partitions, which
-    # keeps their order; the partition ids are then fixed by the checkpoint below.
+    # keeps their order; the partition ids are then fixed by the table written below.
     ranged_input = df.repartitionByRange(partitions, *range_keys) if partitions else df.repartitionByRange(*range_keys)
     ranged = materialize(
         ranged_input
@@ -68,69 +61,3 @@ def sequential_ids(
         .withColumn(id_col, F.col("_seq_offset") + (F.col(_POS) - first_pos) + F.lit(1))
         .drop(_PART, _POS, "_seq_offset")
     )
-
-
-# Copies of one row beyond this many are numbered in chunks spread over the cluster.
-COPY_CHUNK = 100_000
-
-
-def grouped_sequential_ids(
-    df: DataFrame,
-    group: str,
-    order: Sequence[Column],
-    id_col: str,
-    chunk: int = COPY_CHUNK,
-) -> DataFrame:
-    """Number rows 1..N without gaps in `order`, whose first key is the column `group`.
-
-    Built for inputs where a group of identical rows may be very large:
-
-    1. identical rows are collapsed into one row with its multiplicity (a partial aggregation, so
-       copies merge before any shuffle);
-    2. distinct rows are numbered by a running sum of multiplicities within their `group` value (a
-       window partitioned by `group`), plus the number of rows in all earlier groups (a table with one
-       row per group value, which must stay small: days, not rows);
-    3. each distinct row expands back into its copies with consecutive ids; groups of more than `chunk`
-       copies are split into chunks that are spread over the cluster before expanding.
-
-    Rows that tie on `order` must be identical, so the numbering is the same on every run.
-    """
-    columns = df.columns
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_seq_m"))
-    running = F.sum("_seq_m").over(
-        Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    within = counted.withColumn("_seq_cum", running)
-    sizes = counted.groupBy(group).agg(F.sum("_seq_m").alias("_seq_g"))
-    offsets = sizes.select(
-        group,
-        F.coalesce(
-            F.sum("_seq_g").over(
-                Window.orderBy(F.col(group).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_seq_off"),
-    )
-    first = (F.col("_seq_off") + F.col("_seq_cum") - F.col("_seq_m") + F.lit(1)).alias("_seq_first")
-    numbered = within.join(F.broadcast(offsets), group).select(*columns, "_seq_m", first)
-    last = F.col("_seq_first") + F.col("_seq_m") - F.lit(1)
-    few = numbered.where(F.col("_seq_m") <= chunk).select(
-        *columns, F.explode(F.sequence(F.col("_seq_first"), last)).alias(id_col)
-    )
-    chunks = numbered.where(F.col("_seq_m") > chunk).select(
-        *columns,
-        "_seq_first",
-        last.alias("_seq_last"),
-        F.explode(F.sequence(F.lit(0).cast("long"), ((F.col("_seq_m") - 1) / F.lit(chunk)).cast("long"))).alias(
-            "_seq_chunk"
-        ),
-    )
-    start = F.col("_seq_first") + F.col("_seq_chunk") * F.lit(chunk)
-    many = (
-        chunks.repartition("_seq_first", "_seq_chunk")
-        .select(
-            *columns,
-            F.explode(F.sequence(start, F.least(start + F.lit(chunk - 1), F.col("_seq_last")))).alias(id_col),
-        )
-    )
-    return few.unionByName(many)

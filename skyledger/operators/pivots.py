@@ -2,8 +2,9 @@
 
 Each value is the mean of already rounded mart values, rounded again to 1 place, so a pivot agrees with
 the mart a reader sees next to it. Day-type columns are fixed (a pivot with a known value list); city
-columns are a map from city name to value, so the schema does not depend on the data. A map row is built
-in one task, so a pivot over more than MAX_MAP_CITIES cities refuses to run unless `cities` names them.
+columns are a map from city name to value, so the schema does not depend on the data. A map row holds all
+its cities, so panels over very many of them read the same values as rows: `yearly_by_city` and
+`monthly_by_city`.
 """
 
 from __future__ import annotations
@@ -41,17 +42,8 @@ def pivot_rain_by_day_type(rain_probability: DataFrame) -> DataFrame:
     return _day_type_pivot(rain_probability, ["city"], "pct_rainy", ("holiday_rain_pct", "regular_day_rain_pct"))
 
 
-# Most cities one map may hold. A row's map is built in one task, so a larger pivot must name its cities.
-MAX_MAP_CITIES = 100_000
-
-
 def _city_map(df: DataFrame, row_key: Column, value: Column, name: str) -> DataFrame:
-    """One row per `row_key` with a map from city to the re-rounded mean of `value` over its rows.
-
-    Refuses (ValueError) when the input holds more than MAX_MAP_CITIES distinct cities: pass `cities`.
-    """
-    if df.select("city").distinct().limit(MAX_MAP_CITIES + 1).count() > MAX_MAP_CITIES:
-        raise ValueError(f"more than {MAX_MAP_CITIES} cities for one map row; pass a `cities` list")
+    """One row per `row_key` with a map from city to the re-rounded mean of `value` over its rows."""
     per_city = df.groupBy(row_key.alias("_row"), "city").agg(raw_mean_rounded(value, 1).alias("_v"))
     return per_city.groupBy("_row").agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("city"), F.col("_v")))).alias(name)
@@ -97,6 +89,20 @@ def pivot_monthly_by_city_day_type(monthly: DataFrame, cities: Sequence[str] | N
     )
 
 
+def yearly_by_city(yearly: DataFrame) -> DataFrame:
+    """One row per year and city name with mean maximum temperature and total rain, for any number of cities."""
+    return yearly.groupBy(F.col("year").cast("string").alias("year"), "city").agg(
+        raw_mean_rounded("avg_max_temp", 1).alias("max_temp"),
+        raw_mean_rounded("total_precipitation", 1).alias("precip"),
+    )
+
+
+def monthly_by_city(monthly: DataFrame) -> DataFrame:
+    """One row per month and city name with holiday and regular-day mean maximum temperature."""
+    keys = [month_label("month").alias("month"), "city"]
+    return _day_type_pivot(monthly, keys, "avg_max_temp", ("holiday_max", "regular_day_max"))
+
+
 def _avg_sql(value: str, cond: str = "TRUE") -> str:
     return f"round(avg(CAST({value} AS DECIMAL(18,4))) FILTER (WHERE {cond}), 1) + 0.0"
 
@@ -136,6 +142,20 @@ FROM (SELECT CAST(year AS VARCHAR) AS year, city, {_avg_sql('total_precipitation
 GROUP BY year
 """
 
+# The same values with one row per year and city.
+YEARLY_BY_CITY_SQL = f"""
+SELECT CAST(year AS VARCHAR) AS year, city, {_avg_sql('avg_max_temp')} AS max_temp,
+  {_avg_sql('total_precipitation')} AS precip
+FROM mart_yearly_climate_trends GROUP BY 1, 2
+"""
+
+# Month and city rows, holiday and regular mean maximum.
+MONTHLY_BY_CITY_SQL = f"""
+SELECT {_LABEL_SQL} AS month, city, {_avg_sql('avg_max_temp', "day_type = 'Holiday'")} AS holiday_max,
+  {_avg_sql('avg_max_temp', "day_type = 'Regular Day'")} AS regular_day_max
+FROM mart_monthly_seasonality GROUP BY 1, 2
+"""
+
 # Month rows for the first city name, holiday and regular mean maximum.
 PIVOT_MONTHLY_BY_DAY_TYPE_SQL = f"""
 SELECT {_LABEL_SQL} AS month, {_avg_sql('avg_max_temp', "day_type = 'Holiday'")} AS holiday_max,

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from skyledger.functions.calendar import day_name, is_weekend, iso_weekday, temperate_season
-from skyledger.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
-from skyledger.operators.ordering import grouped_sequential_ids, sequential_ids
+from skyledger.operators.ordering import sequential_ids
 from skyledger.operators.staging import STG_HOLIDAYS_SQL, STG_WEATHER_SQL
 
 MEASURES = ["temperature_2m_max", "temperature_2m_min", "precipitation_sum"]
@@ -40,14 +39,12 @@ SILVER_COLUMNS = [
 
 
 def holiday_enrichment(
-    stg_weather: DataFrame, stg_holidays: DataFrame, holiday_bound: DataFrame | None = None
+    stg_weather: DataFrame, stg_holidays: DataFrame
 ) -> DataFrame:
     """Silver table: each cleaned weather row left-joined to its country's holidays on that day.
 
     Two holidays on one day, or one holiday loaded twice, repeat the weather row. Regional holidays count
-    for the whole country. Calendar parts use ISO weekdays (Monday 1 ... Sunday 7). `holiday_bound` is a
-    frame with at least as many rows as the cleaned holidays (the bronze table), counted cheaply to
-    decide the broadcast.
+    for the whole country. Calendar parts use ISO weekdays (Monday 1 ... Sunday 7).
     """
     holidays = stg_holidays.select(
         "date_key",
@@ -57,7 +54,6 @@ def holiday_enrichment(
         F.col("holiday_type").alias("_h_type"),
         F.col("is_global").alias("_h_global"),
     )
-    holidays = checked_broadcast(holidays, bound=holiday_bound if holiday_bound is not None else stg_holidays)
     d = F.col("date_key")
     return stg_weather.join(holidays, ["date_key", "country_code"], "left").select(
         "date_key",
@@ -187,23 +183,16 @@ FACT_COLUMNS = [
 
 
 def fact_daily_weather(
-    silver: DataFrame, dim_location: DataFrame, dim_holiday: DataFrame, holiday_bound: DataFrame | None = None
+    silver: DataFrame, dim_location: DataFrame, dim_holiday: DataFrame
 ) -> DataFrame:
     """Daily weather fact with surrogate keys and a gap-free row id in (date, city) order.
 
     Rows whose (city, country) has no location (a null country) drop out of the inner join. Holiday
     variants repeat a day. Rows without a holiday get id 0. The id order is completed with every other
-    column, so equal rows are the only ones whose ids may swap. `holiday_bound` may be the bronze holiday
-    table, whose row count bounds the dimension's size (less one default member).
+    column, so equal rows are the only ones whose ids may swap.
     """
-    locations = checked_broadcast(
-        dim_location.select("location_id", F.col("city_name").alias("city"), "country_code")
-    )
-    holidays = checked_broadcast(
-        dim_holiday.select(F.col("holiday_id").alias("_dim_holiday_id"), "holiday_name", "country_code"),
-        max_rows=BROADCAST_ROW_LIMIT - 1,
-        bound=holiday_bound,
-    )
+    locations = dim_location.select("location_id", F.col("city_name").alias("city"), "country_code")
+    holidays = dim_holiday.select(F.col("holiday_id").alias("_dim_holiday_id"), "holiday_name", "country_code")
     joined = (
         silver.join(locations, ["city", "country_code"], "inner")
         .join(holidays, ["holiday_name", "country_code"], "left")
@@ -215,9 +204,8 @@ def fact_daily_weather(
         F.col(c).asc_nulls_last()
         for c in ["date_key", "city", "country_code", "holiday_id", "holiday_name", "is_holiday", *MEASURES]
     ]
-    # Numbered per day: copies of a reading (one day loaded many times) are collapsed before any shuffle
-    # and expanded again with consecutive ids, so no group of copies lands in one task.
-    return grouped_sequential_ids(joined, "date_key", order, "fact_id").select(*FACT_COLUMNS)
+    # All sort columns are range keys, so the rows of one day spread over as many tasks as they need.
+    return sequential_ids(joined, order, order, "fact_id").select(*FACT_COLUMNS)
 
 
 STAR_JOIN_COLUMNS = [
@@ -238,15 +226,13 @@ STAR_JOIN_COLUMNS = [
 
 def star_join(fact: DataFrame, dim_date: DataFrame, dim_holiday: DataFrame) -> DataFrame:
     """The fact widened with day name, season and holiday attributes (an id held twice doubles a row)."""
-    dates = checked_broadcast(dim_date.select("date_key", "day_name", "season_temperate"))
-    holidays = checked_broadcast(
-        dim_holiday.select(
-            "holiday_id",
-            F.col("holiday_name").alias("_dim_name"),
-            "local_name",
-            "holiday_type",
-            "is_global",
-        )
+    dates = dim_date.select("date_key", "day_name", "season_temperate")
+    holidays = dim_holiday.select(
+        "holiday_id",
+        F.col("holiday_name").alias("_dim_name"),
+        "local_name",
+        "holiday_type",
+        "is_global",
     )
     return (
         fact.drop("holiday_name")

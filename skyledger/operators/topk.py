@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from skyledger.functions.numeric import round_half_away
-from skyledger.operators.joins import checked_broadcast
 
 TMAX, RAIN = "temperature_2m_max", "precipitation_sum"
 
@@ -38,7 +37,7 @@ def top_k_per_group(
 
 
 def _pooled_holidays(fact: DataFrame, dim_holiday: DataFrame) -> DataFrame:
-    names = checked_broadcast(dim_holiday.select("holiday_id", F.col("holiday_name").alias("_dim_name")))
+    names = dim_holiday.select("holiday_id", F.col("holiday_name").alias("_dim_name"))
     return (
         fact.where(F.col("holiday_id") != 0)
         .select("holiday_id", "date_key", "city", "country_code", RAIN, TMAX)

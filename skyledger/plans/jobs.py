@@ -26,10 +26,8 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def _written(spark: SparkSession, name: str, df: DataFrame, target: str | None) -> DataFrame:
-    """`df` itself, or, with a target folder, the table `name` after replacing it there with `df`."""
-    if target is None:
-        return df
-    store = TableStore(spark, target)
+    """The table `name` after replacing it with `df` in the target folder (default: a new run folder)."""
+    store = TableStore(spark, target or run_folder(spark, name))
     store.write(name, df)
     return store.read(name)
 
@@ -48,7 +46,7 @@ def stg_holidays(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def holiday_enrichment(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Silver table of weather rows joined to same-day holidays; written to `target` when given."""
+    """Silver table of weather rows joined to same-day holidays, written to `target`."""
     return _written(spark, "silver_weather_holidays", _wh(spark, source_dir).silver, target)
 
 
@@ -65,11 +63,9 @@ def dim_holiday(spark: SparkSession, source_dir: str, target: str | None = None)
 
 
 def fact_daily_weather(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """The daily fact; written to `target` partitioned by year when given."""
+    """The daily fact, written to `target` (default: a new run folder) partitioned by year."""
     fact = _wh(spark, source_dir).fact
-    if target is None:
-        return fact
-    store = TableStore(spark, target)
+    store = TableStore(spark, target or run_folder(spark, build.FACT_TABLE))
     store.write(build.FACT_TABLE, fact, partition_by=["year"])
     return build.read_fact(store)
 
@@ -297,6 +293,16 @@ def pivot_monthly_by_day_type(spark: SparkSession, source_dir: str, city: str |
     return pivots.pivot_monthly_by_day_type(marts.mart_monthly_seasonality(wh.fact), city or _first_city(wh))
 
 
+def yearly_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly mean maximum temperature and rain with one row per city, for any number of cities."""
+    return pivots.yearly_by_city(marts.mart_yearly_climate_trends(_wh(spark, source_dir).fact))
+
+
+def monthly_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly holiday and regular-day maximum temperature with one row per city."""
+    return pivots.monthly_by_city(marts.mart_monthly_seasonality(_wh(spark, source_dir).fact))
+
+
 def pivot_monthly_by_city_day_type(
     spark: SparkSession, source_dir: str, cities: list[str] | None = None
 ) -> DataFrame:
@@ -347,12 +353,10 @@ def city_day_grain_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_weather_readings(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Current reading per location and day. With `target`, the bronze rows are merged into the keyed
-    table `latest_readings` there (changed days update, new days insert) and the merged table is returned."""
+    """Current reading per location and day: the bronze rows are merged into the keyed table
+    `latest_readings` in `target` (default: a new run folder); changed days update, new days insert."""
     weather = read_weather(spark, source_dir)
-    if target is None:
-        return maintenance.latest_weather_readings(weather)
-    store = TableStore(spark, target)
+    store = TableStore(spark, target or run_folder(spark, "latest-readings"))
     if store.exists("latest_readings"):
         merged = maintenance.merge_readings(store.read("latest_readings"), weather)
     else:
@@ -376,16 +380,20 @@ def retention_archive(
 ) -> DataFrame:
     """Bronze weather rows older than five years before `as_of` (default: today, UTC).
 
-    With `target`, the archived rows are appended as a new version of `weather_archive` there and the
-    remaining rows replace `weather` there; active plus archive is the whole input.
+    They are added to the table `weather_archive` in `target` (default: a new run folder), and the others
+    replace the table `weather` there. A later run starts from that active table, so running again moves
+    nothing twice and active plus archive stays the whole input.
     """
-    weather = read_weather(spark, source_dir)
+    store = TableStore(spark, target or run_folder(spark, "retention"))
+    weather = store.read("weather") if store.exists("weather") else read_weather(spark, source_dir)
     active, archived = maintenance.retention_split(weather, as_of or _today())
-    if target is None:
-        return archived
-    store = TableStore(spark, target)
-    previous = store.read("weather_archive") if store.exists("weather_archive") else None
-    store.write("weather_archive", archived if previous is None else previous.unionByName(archived))
+    if store.exists("weather_archive"):
+        if archived.isEmpty():
+            return archived
+        archived_before = store.read("weather_archive")
+        store.write("weather_archive", archived_before.unionByName(archived))
+    else:
+        store.write("weather_archive", archived)
     store.write("weather", active)
     return archived
 
@@ -424,11 +432,11 @@ def request_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weather_payload_audit(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """One verdict per landed weather response; with `target`, invalid responses are written to the
-    quarantine table `weather_quarantine` there, with their verdict."""
+    """One verdict per landed weather response. Invalid responses are written whole, with their verdict, to
+    the table `weather_quarantine` in `target` (default: a new run folder)."""
     landing = _landing(spark, source_dir, "weather_landing")
-    if target is not None:
-        TableStore(spark, target).write("weather_quarantine", landed.weather_quarantine(landing).drop("body"))
+    store = TableStore(spark, target or run_folder(spark, "weather-audit"))
+    store.write("weather_quarantine", landed.weather_quarantine(landing))
     return landed.weather_payload_audit(landing)
 
 

@@ -64,7 +64,7 @@ class Warehouse:
     def silver(self) -> DataFrame:
         """The silver table, checkpointed when first used: the fact, the quality report and the layer
         audit all read it, and a written copy cuts the lineage back to bronze."""
-        silver = star.holiday_enrichment(self.stg_weather, self.stg_holidays, holiday_bound=self.holidays)
+        silver = star.holiday_enrichment(self.stg_weather, self.stg_holidays)
         return materialize(silver)
 
     @cached_property
@@ -87,7 +87,7 @@ class Warehouse:
     @cached_property
     def fact(self) -> DataFrame:
         # Checkpointed once, so reports read the built fact instead of rebuilding it from bronze.
-        fact = star.fact_daily_weather(self.silver, self.dim_location, self.dim_holiday, holiday_bound=self.holidays)
+        fact = star.fact_daily_weather(self.silver, self.dim_location, self.dim_holiday)
         return materialize(fact)
 
     def mart(self, name: str) -> DataFrame:

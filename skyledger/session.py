@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: naive timestamps stay local calendar days, ANSI arithmetic fails loudly on
@@ -66,13 +66,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint `df` to the shared checkpoint folder, computing it once.
+    """Write `df` once as Parquet under the shared checkpoint folder and read it back.
 
-    An eager checkpoint runs the plan for its count and again for the write; persisting first lets the
-    write read the persisted partitions (memory, spilling to disk) instead of recomputing them.
+    This cuts the lineage, survives the loss of an executor, and lets later reports prune columns, push
+    filters down and plan joins by the table's real size.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = held.checkpoint(eager=True)
-    held.unpersist()
-    return out
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

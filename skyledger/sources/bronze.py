@@ -12,50 +12,24 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-# Columns whose hash spreads each input evenly: every reader of the table uses them, so hashing them
-# keeps column pruning for the rest, and spreading by day and place keeps a hot place from piling up.
-SPREAD_KEYS = {
-    "weather_obs": ["time", "city"],
-    "holiday_obs": ["date", "countryCode"],
-    "locations": ["city", "country_code"],
-    "weather_landing": ["response_id"],
-    "holiday_landing": ["response_id"],
-}
-
-
-def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A small table stored as one Parquet row group is read by a single task, which would leave every
-    other core idle in the row-wise work that follows. Large inputs already arrive in many splits and are
-    returned unchanged, so this adds no shuffle at scale. Rows are placed by a hash of `keys`, so a
-    retried task places them the same way; without keys, round-robin is used, which Spark makes
-    repeatable by sorting each input partition first.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if keys:
-        return df.repartition(cores, *[df[k] for k in keys])
-    return df.repartition(cores)
-
-
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one input table (weather_obs, holiday_obs, locations, weather_landing, holiday_landing)."""
-    return spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source_dir, name)), SPREAD_KEYS.get(name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
 def input_signature(spark: SparkSession, source_dir: str, names: list[str]) -> tuple:
-    """Size and modification time of input tables, to tell whether derived results are still current."""
+    """Path, size and modification time of every file of input tables, to tell whether results are current."""
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     out = []
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
         fs = path.getFileSystem(conf)
-        status = fs.getFileStatus(path)
-        out.append((name, fs.getContentSummary(path).getLength(), status.getModificationTime()))
-    return tuple(out)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
 
 
 def read_weather(spark: SparkSession, source_dir: str) -> DataFrame:

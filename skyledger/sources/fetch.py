@@ -99,7 +99,7 @@ def _holiday_attempts(
 
 
 def _with_request_ids(plan: DataFrame, kind: str, keys: list[str]) -> DataFrame:
-    """Requests of one kind with a stable id derived from their key, so a re-plan reuses the ids."""
+    """Requests of one kind with an id derived from what is requested, so a retried task lands the same ids."""
     rows = plan.where(F.col("request_type") == kind)
     return rows.withColumn("request_id", F.abs(F.xxhash64(*keys)) % F.lit(10**15))
 
@@ -115,7 +115,7 @@ def fetch_weather(
     At most `partitions` requests run at once. A request that never succeeds stays visible through its
     failed attempts.
     """
-    requests = _with_request_ids(plan, "weather", ["city", "country_code"]).select(
+    requests = _with_request_ids(plan, "weather", ["city", "country_code", "start_date", "end_date"]).select(
         "request_id",
         "city",
         "country_code",

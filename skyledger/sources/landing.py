@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, MapType, StringType, StructField, StructType
 
 from skyledger.functions.calendar import parse_day
-from skyledger.operators.joins import checked_broadcast
 from skyledger.sources.schemas import HOLIDAY_ELEMENT, WEATHER_MEASURES
 
 DAILY_ARRAYS = ["time", *WEATHER_MEASURES]
 
 
-def dedup_landings(landing: DataFrame, id_col: str = "response_id", max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def dedup_landings(landing: DataFrame, id_col: str = "response_id") -> DataFrame:
     """Collapse rows equal in every column except the id into one, keeping the lowest id.
 
     Bodies are compared through a SHA-256 digest and their length, so the grouping shuffle carries short
-    keys instead of response texts. The kept ids then filter the landing table with a semi join, broadcast
-    when their number is within `max_broadcast_rows`.
+    keys instead of response texts. Only the few ids of later copies are then joined to take them out.
     """
     others = [c for c in landing.columns if c not in (id_col, "body")]
     digest = []
@@ -33,9 +31,9 @@ def dedup_landings(landing: DataFrame, id_col: str = "response_id", max_broadcas
         digest = [F.sha2(F.col("body"), 256).alias("_body_sha"), F.length("body").alias("_body_len")]
     keys = landing.select(id_col, *others, *digest)
     group = [c for c in keys.columns if c != id_col]
-    kept = keys.groupBy(*group).agg(F.min(id_col).alias(id_col)).select(id_col)
-    kept = checked_broadcast(kept, max_rows=max_broadcast_rows, bound=landing)
-    return landing.join(kept, id_col, "left_semi")
+    copies = keys.groupBy(*group).agg(F.array_sort(F.collect_set(id_col)).alias("_ids")).where(F.size("_ids") > 1)
+    later = copies.select(F.explode(F.slice("_ids", F.lit(2), F.size("_ids"))).alias(id_col))
+    return landing.join(later, id_col, "left_anti")
 
 
 # The `daily` object of a weather body with each member kept as its raw JSON text.

@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 _COMMITS = "_commits"
 
 
+def next_version(current: str | None) -> str:
+    """A version name that sorts after `current`, whatever the clocks of the machines that write say."""
+    return f"v{int(current[1:16]) + 1 if current else 1:015d}-{uuid.uuid4().hex[:8]}"
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder (any Hadoop-supported file system)."""
 
@@ -57,7 +62,7 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write `df` as the new version of `name` and commit it; returns the version."""
-        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        version = next_version(self.current_version(name))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -133,7 +138,7 @@ class PartitionedTable:
 
     def write(self, df: DataFrame, values: list[str]) -> str:
         """Replace the partitions `values` with the rows of `df` (which has the partition column)."""
-        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        version = next_version(max(self._versions().values(), default=None))
         df.write.mode("errorifexists").partitionBy(self.column).parquet(f"{self._dir}/{version}")
         for value in values:
             marker = f"{self._dir}/{_COMMITS}/{self.column}={value}/{version}"

@@ -25,9 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from skyledger.functions.text import country, trim_spaces
-from skyledger.operators.joins import checked_broadcast
 from skyledger.sources import landing as landed
-from skyledger.sources.bronze import spread
 from skyledger.sources.schemas import WEATHER_LANDING, WEATHER_MEASURES
 from skyledger.sources.table_store import PartitionedTable, TableStore
 
@@ -74,7 +72,7 @@ def _daily_rows(fingerprinted: DataFrame) -> DataFrame:
 
 def _newest_per_key(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Per key, the row of the response with the latest fetch time, then the highest canonical id."""
-    ids = checked_broadcast(registry.select("_fp", F.col("first_id").alias("_id")))
+    ids = registry.select("_fp", F.col("first_id").alias("_id"))
     best = F.max(F.struct("fetched_at", "_id", "_fp", *WEATHER_MEASURES))
     return (
         rows.join(ids, "_fp")
@@ -102,7 +100,7 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     Only the months the batch touches are read and rewritten, so a small late batch costs little however
     large the table has grown.
     """
-    fp = _fingerprint(spread(batch)).persist()
+    fp = _fingerprint(batch).persist()
     try:
         seen = fp.groupBy("_fp").agg(F.min("response_id").alias("first_id"))
         if store.exists(REGISTRY):
@@ -129,7 +127,7 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
 
 def daily_table(store: TableStore) -> DataFrame:
     """The keyed daily table with `loaded_from`, the canonical id of the response each reading came from."""
-    registry = checked_broadcast(store.read(REGISTRY).select("_fp", F.col("first_id").alias("loaded_from")))
+    registry = store.read(REGISTRY).select("_fp", F.col("first_id").alias("loaded_from"))
     rows = daily_store(store).read(DAILY_ROW_SCHEMA)
     return rows.join(registry, "_fp").select(*DAILY_COLUMNS)
 

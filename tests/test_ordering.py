@@ -29,14 +29,11 @@ def test_ids_do_not_depend_on_partitioning(spark):
     assert sorted(r.id for r in one) == list(range(1, 301))
 
 
-def test_grouped_ids_with_a_huge_copy_group(spark):
-    from skyledger.operators.ordering import grouped_sequential_ids
-
-    rows = [(d % 7, f"c{(d * 3) % 5}", d % 4) for d in range(500)] + [(3, "hot", 1)] * 2500
-    df = spark.createDataFrame(rows, "k int, c string, v int")
-    order = [F.col(x).asc_nulls_last() for x in ["k", "c", "v"]]
-    got = grouped_sequential_ids(df, "k", order, "id", chunk=300)
-    want = df.withColumn("id", F.row_number().over(Window.orderBy(*order)))
-    assert sorted(map(tuple, got.select("k", "c", "v", "id").collect())) == sorted(
-        map(tuple, want.select("k", "c", "v", "id").collect())
-    )
+def test_one_large_day_is_spread_over_tasks(spark):
+    rows = [(1, f"c{i}", i) for i in range(3000)] + [(2, "x", i) for i in range(30)]
+    df = spark.createDataFrame(rows, "day int, city string, v int")
+    order = [F.col(c).asc_nulls_last() for c in ["day", "city", "v"]]
+    numbered = sequential_ids(df, order, order, "id", partitions=6)
+    assert sorted(r.id for r in numbered.collect()) == list(range(1, 3031))
+    written = spark.read.parquet(*numbered.inputFiles()).where("day = 1")
+    assert written.select("_metadata.file_name").distinct().count() >= 5

@@ -16,7 +16,7 @@ def plan(df) -> str:
 def test_holiday_join_is_broadcast(spark):
     weather = read_weather(spark, data_dir("sf0.01"))
     holidays = read_holidays(spark, data_dir("sf0.01"))
-    silver = star.holiday_enrichment(staging.stg_weather(weather), staging.stg_holidays(holidays), holidays)
+    silver = star.holiday_enrichment(staging.stg_weather(weather), staging.stg_holidays(holidays))
     text = plan(silver)
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text

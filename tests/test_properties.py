@@ -61,16 +61,16 @@ def test_extremes_per_city_match_a_window(fact):
     assert got == want
 
 
-def test_city_map_pivot_refuses_too_many_cities(fact, monkeypatch):
+def test_city_rows_hold_the_values_of_the_city_maps(fact):
     from skyledger.operators import pivots
 
     yearly = marts.mart_yearly_climate_trends(fact)
-    monkeypatch.setattr(pivots, "MAX_MAP_CITIES", 3)
-    with pytest.raises(ValueError):
-        pivots.pivot_yearly_temp_by_city(yearly)
-    cities = [r.city for r in yearly.select("city").distinct().limit(2).collect()]
-    out = pivots.pivot_yearly_temp_by_city(yearly, cities).collect()
-    assert all(set(r.max_temp_by_city) <= set(cities) for r in out)
+    maps = pivots.pivot_yearly_temp_by_city(yearly).collect()
+    rows = {(r.year, r.city): r.max_temp for r in pivots.yearly_by_city(yearly).collect()}
+    assert rows == {(r.year, c): v for r in maps for c, v in r.max_temp_by_city.items()}
+    cities = sorted({c for _, c in rows})[:2]
+    named = pivots.pivot_yearly_temp_by_city(yearly, cities).collect()
+    assert all(set(r.max_temp_by_city) <= set(cities) for r in named)
 
 
 def test_rounded_per_city_top_k_keeps_the_ranking(fact):

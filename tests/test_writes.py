@@ -88,3 +88,43 @@ def test_ingest_run_and_empty_batch(spark, folder):
     again = ingest.run_weather_ingest(failed, store, dt.datetime(2026, 2, 9), previous=None)
     assert again.count() == bronze.count()
     assert spark.createDataFrame([], WEATHER_LANDING).count() == 0
+
+
+WRITING_JOBS = [
+    "holiday_enrichment", "dim_date", "dim_location", "dim_holiday", "fact_daily_weather", "mart_weather_summary",
+    "mart_per_holiday", "mart_yearly_climate_trends", "mart_monthly_seasonality", "mart_rain_probability",
+    "mart_extreme_weather_events", "latest_weather_readings",
+]
+
+
+@pytest.mark.parametrize("name", WRITING_JOBS)
+def test_jobs_write_their_table_without_being_told_where(spark, name):
+    found = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    assert found.count() > 0
+    assert all("/skyledger-" in f for f in found.inputFiles())
+
+
+def test_running_retention_again_moves_nothing(spark, tmp_path):
+    as_of = dt.date(2028, 1, 1)
+    source = jobs.read_weather(spark, data_dir("sf0.001")).count()
+    sizes = []
+    for _ in range(2):
+        jobs.retention_archive(spark, data_dir("sf0.001"), as_of, str(tmp_path))
+        store = TableStore(spark, str(tmp_path))
+        sizes.append((store.read("weather_archive").count(), store.read("weather").count()))
+    assert sizes[0] == sizes[1] and sizes[0][0] > 0 and sum(sizes[0]) == source
+
+
+def test_a_lagging_clock_cannot_hide_a_commit(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    for n in range(3):
+        monkeypatch.setattr("time.time", lambda n=n: 1000.0 - n)
+        store.write("t", spark.range(n))
+    assert store.read("t").count() == 2
+
+
+def test_a_reading_that_is_no_number_fails(spark):
+    from skyledger.functions.numeric import to_decimal_half_away
+
+    with pytest.raises(Exception, match="NaN is no decimal"):
+        spark.createDataFrame([(float("nan"),)], "x double").select(to_decimal_half_away("x", 5, 2)).collect()
