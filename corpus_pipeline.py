@@ -14,8 +14,8 @@ from skyledger.llm.decontamination import without_benchmark
 from skyledger.llm.mixing import mixed_documents
 from skyledger.llm.sharding import shard_rows
 from skyledger.llm.simhash import one_of_each
-from skyledger.llm.storage import stored
 from skyledger.llm.toxicity import toxicity, train
+from skyledger.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table `documents`; each one's result is written before the next reads it."""
     docs = jobs.table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, docs, sf_dir))
     return docs

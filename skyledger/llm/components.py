@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.storage import stored
+from skyledger.session import materialize
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     component, after a number of steps that grows with the logarithm of the number of nodes. Each step is
     an aggregation and a join; no node's neighbours are gathered in one place.
     """
-    down = stored(
+    down = materialize(
         links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node > root").distinct()
     )
     before = None
@@ -35,6 +35,6 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         )
         lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
         smaller = larger.join(lowest, "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        down = stored(
+        down = materialize(
             smaller.where("node > root").unionByName(lowest.select("node", F.col("low").alias("root"))).distinct()
         )

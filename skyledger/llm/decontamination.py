@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.storage import stored
 from skyledger.llm.words import hashed_words, n_grams
+from skyledger.session import materialize
 
 #: Word positions that each seed looks at. Together they meet every stretch of 13 words with up to 2
 #: substitutions, of 15 with up to 3 and of 20 with up to 4.
@@ -104,7 +104,7 @@ def benchmark_overlaps(
     the outermost words found. Rows without an id are left out; null and empty texts overlap with nothing;
     repeated rows add nothing. Other columns are ignored.
     """
-    items = stored(_seed_table(benchmark, "item_id", stretch, None, "item").where(f"item_length >= {shortest}").distinct())
+    items = materialize(_seed_table(benchmark, "item_id", stretch, None, "item").where(f"item_length >= {shortest}").distinct())
     bits = _bit_table(items)
     hits = _seed_table(docs, "doc_id", stretch, bits, "doc").drop("doc_length")
 

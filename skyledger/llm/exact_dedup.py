@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.storage import stored
+from skyledger.session import materialize
 
 CHUNK_BYTES = 1 << 20
 #: Modulus and base of the two hashes that make a fingerprint.
@@ -104,18 +104,18 @@ def exact_duplicates(
     )
     copies = F.count_if(F.col("at") == 0)
     whole = {n: (F.expr(f"sum(hash.{n}) div count_if(at = 0)") % f[0]).alias(n) for n, f in zip(("a", "b"), fields)}
-    rows = stored(hashed.groupBy(*key).agg(*whole.values(), copies.alias("copies")).withColumn("part", F.lit(0)))
+    rows = materialize(hashed.groupBy(*key).agg(*whole.values(), copies.alias("copies")).withColumn("part", F.lit(0)))
     group = ["size", "a", "b", "part"]
     while True:
         last = F.max(F.struct("doc_id", "mark"))
         groups = rows.groupBy(*group).agg(last.alias("last"), F.sum("copies").alias("group_size"))
         grouped = rows.join(groups, group).withColumns({"keep_id": F.col("last.doc_id"), "keep_mark": F.col("last.mark")})
-        apart = stored(_differing(grouped, docs, chunk_bytes))
+        apart = materialize(_differing(grouped, docs, chunk_bytes))
         if apart.isEmpty():
             break
         # Other texts with the keeper's fingerprint form a group of their own, in which one of them stays.
         moved = apart.withColumn("moved", F.lit(1))
-        rows = stored(
+        rows = materialize(
             rows.join(moved, ["doc_id", "mark"], "left")
             .withColumn("part", F.col("part") + F.coalesce("moved", F.lit(0)))
             .drop("moved")

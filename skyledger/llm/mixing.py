@@ -14,7 +14,7 @@ from collections.abc import Callable, Hashable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.storage import stored
+from skyledger.session import materialize
 
 #: Parts of a pattern's random order; each is summed and cut on its own.
 SLICES = 4096
@@ -117,7 +117,7 @@ def mix(
         F.array_sort(F.array_distinct(sources)).alias("members"),
         content.alias("content"),
     ).withColumns({"pattern": F.to_json(F.struct("members")), "slice": F.pmod("content", F.lit(SLICES))})
-    parts = stored(
+    parts = materialize(
         held.groupBy("pattern", "slice").agg(F.sum("size").alias("words"), F.any_value("members").alias("members"))
     )
     patterns = parts.groupBy("pattern").agg(F.sum("words").alias("words"), F.any_value("members").alias("members"))

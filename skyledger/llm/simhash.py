@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from skyledger.llm.components import connected_components
-from skyledger.llm.storage import stored
+from skyledger.session import materialize
 
 #: Fingerprints a task should find at a value of the leading bits, and variants it sorts at once.
 _PER_PREFIX, _AT_ONCE = 512, 1 << 21
@@ -149,8 +149,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> D
     component unless the whole component has no other. Other columns are ignored.
     """
     make = F.pandas_udf(lambda texts: texts.map(lambda t: simhash(t, shingle_words)).astype("int64"), LongType())
-    own = stored(docs.select(docs["doc_id"], make(docs["text"]).alias("fingerprint")))
-    distinct = stored(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    own = materialize(docs.select(docs["doc_id"], make(docs["text"]).alias("fingerprint")))
+    distinct = materialize(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
