@@ -8,18 +8,27 @@ k, thresholds, a run time) have defaults and can be passed as keywords.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.operators import insights, maintenance, marts, pivots, quality, raw, star, topk
+from skyledger.operators import history, insights, maintenance, marts, pivots, quality, raw, star, topk
+from skyledger.operators import declared_tests as declared
+from skyledger.operators.staging import stg_holidays as clean_holidays
 from skyledger.plans import build, serving
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources import export, ingest
 from skyledger.sources import landing as landed
+from skyledger.session import materialize
 from skyledger.sources.bronze import read_holidays, read_table, read_weather
+from skyledger.sources.schemas import TABLE_SCHEMAS
 from skyledger.sources.table_store import TableStore, run_folder
 from skyledger.streaming import weather_stream
 
+#: Default day and time of a scheduled run.
+RUN_DAY, RUN_TS = dt.date(2026, 2, 14), dt.datetime(2026, 2, 15, 6)
+
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse.from_dir(spark, source_dir)
@@ -345,6 +354,22 @@ def run_quality_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_report(_wh(spark, source_dir).relations())
 
 
+def run_declared_tests(
+    spark: SparkSession, source_dir: str, tests: Sequence[declared.DataTest] = declared.BRONZE_TESTS
+) -> DataFrame:
+    """Failures of each declared test over the input tables and the relations built from them."""
+
+    def table(name: str) -> DataFrame:
+        if name in TABLE_SCHEMAS:
+            return read_table(spark, source_dir, name)
+        built = _wh(spark, source_dir).relations()
+        if name not in built:
+            raise ValueError(f"unknown table: {name}")
+        return built[name]
+
+    return declared.run_declared_tests(tests, table)
+
+
 def city_day_grain_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.city_day_grain_check(_wh(spark, source_dir).fact)
 
@@ -472,6 +497,91 @@ def ingest_holiday_landing(
     return ingest.run_holiday_ingest(landing, store, run_ts, previous=read_holidays(spark, source_dir))
 
 
+def full_elt_run(
+    spark: SparkSession, source_dir: str, run_ts: dt.datetime = RUN_TS, target: str | None = None
+) -> DataFrame:
+    """A whole scheduled run into `target` (default: a new run folder): landed responses of both feeds become the
+    bronze tables, the warehouse is built from these alone, and the results of the data tests are written to
+    `quality_report`. Failed tests hold nothing back. Returns the new summary mart."""
+    store = TableStore(spark, target or run_folder(spark, "full-run"))
+    weather = ingest.run_weather_ingest(_landing(spark, source_dir, "weather_landing"), store, run_ts)
+    holidays = ingest.run_holiday_ingest(_landing(spark, source_dir, "holiday_landing"), store, run_ts)
+    wh = Warehouse(weather, holidays)
+    build.build_warehouse(wh, store)
+    store.write("stg_weather", wh.stg_weather)
+    store.write("stg_holidays", wh.stg_holidays)
+    store.write("quality_report", quality.quality_report(wh.relations()))
+    return store.read("mart_weather_summary")
+
+
+# The stored history and what it tells
+
+
+def _calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Named holidays of the bronze table and the landed calendars."""
+    landing = ingest.holiday_batch(_landing(spark, source_dir, "holiday_landing"), RUN_TS)
+    return history.holiday_calendar(clean_holidays(read_holidays(spark, source_dir).unionByName(landing)))
+
+
+def _new_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored = history.readings(read_weather(spark, source_dir), "_ingested_at", F.lit(None))
+    rows = landed.weather_payload_rows(_landing(spark, source_dir, "weather_landing"), ["fetched_at"])
+    return stored.unionByName(history.readings(rows, "fetched_at", F.col("response_id")))
+
+
+def _city_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current row per location and day, without storing the history."""
+    return history.city_days(history.latest(_new_readings(spark, source_dir)), _calendar(spark, source_dir))
+
+
+def refresh_city_days(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Bring bronze and newly landed readings into the history in `target` (default: a new run folder).
+
+    The table `current_readings` holds the reading that counts for each location and day; a later run adds its
+    landings to it, and the same input again changes nothing. `city_days` adds the holidays and is returned.
+    Invalid responses go to `weather_quarantine` with their reason.
+    """
+    store = TableStore(spark, target or run_folder(spark, "city-days"))
+    store.write("weather_quarantine", landed.weather_quarantine(_landing(spark, source_dir, "weather_landing")))
+    found = _new_readings(spark, source_dir)
+    if store.exists("current_readings"):
+        found = store.read("current_readings").unionByName(found)
+    store.write("current_readings", history.latest(found))
+    store.write("city_days", history.city_days(store.read("current_readings"), _calendar(spark, source_dir)))
+    return store.read("city_days")
+
+
+def seasonal_year_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How warm and wet each year of a location was for the months it covers."""
+    return history.seasonal_year_anomalies(_city_days(spark, source_dir))
+
+
+def long_weekend_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather over the long weekends that holidays form with weekends, per location."""
+    return history.long_weekend_weather(_city_days(spark, source_dir), materialize(_calendar(spark, source_dir)))
+
+
+def matched_holiday_effect(spark: SparkSession, source_dir: str, window: int = 15) -> DataFrame:
+    """Holidays against the regular days around them, per location and measure."""
+    return history.matched_holiday_effect(_city_days(spark, source_dir), window)
+
+
+def holiday_outlook(spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY, window: int = 7) -> DataFrame:
+    """Weather to expect on the holidays after `as_of`, per location."""
+    calendar = materialize(_calendar(spark, source_dir))
+    return history.holiday_outlook(_city_days(spark, source_dir), calendar, as_of, window)
+
+
+def backfill_request_plan(
+    spark: SparkSession, source_dir: str, as_of: dt.date = RUN_DAY, years: int = 5
+) -> DataFrame:
+    """Requests for the days that the history of each configured location lacks."""
+    start, end = ingest.request_window(as_of, years)
+    return history.backfill_request_plan(
+        _city_days(spark, source_dir), _landing(spark, source_dir, "locations"), start, end
+    )
+
+
 def stream_weather_landing(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Stream the landed weather responses into the keyed daily table and return it after all input."""
     root = target or run_folder(spark, "weather-stream")

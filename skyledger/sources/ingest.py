@@ -28,6 +28,13 @@ HOLIDAY_SOURCE = "holiday_api"
 PLAN_COLUMNS = ["request_type", "city", "country_code", "year", "latitude", "longitude", "start_date", "end_date"]
 
 
+def request_window(as_of: dt.date, years: int = 5) -> tuple[dt.date, dt.date]:
+    """First and last day that a run on `as_of` requests, as in `ingest_request_plan`."""
+    end = as_of - dt.timedelta(days=LAG_DAYS)
+    day = 28 if (end.month, end.day) == (2, 29) else end.day
+    return end.replace(year=end.year - years, day=day), end
+
+
 def ingest_request_plan(locations: DataFrame, as_of: dt.date, years: int = 5) -> DataFrame:
     """Requests for one run: a weather request per location and a holiday request per country and year.
 
@@ -114,7 +121,7 @@ def run_weather_ingest(
     `weather` atomically if the batch has rows. An empty batch leaves the previous table, which is either
     the store's current `weather` or `previous`. The uncleaned copy is exposed as the view `raw_weather`.
     """
-    store.write("weather_quarantine", landed.weather_quarantine(landing).drop("body"))
+    store.write("weather_quarantine", landed.weather_quarantine(landing))
     store.write("request_outcomes", landed.request_outcomes(landing))
     batch = weather_batch(landing, run_ts)
     if not store.write_if_rows("weather", batch) and not store.exists("weather"):

@@ -7,6 +7,8 @@ a request and parsing can be re-run. Everything here is JVM-side JSON handling
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -82,18 +84,19 @@ def _parse_day(text: Column) -> Column:
     return parse_day(text)
 
 
-def weather_payload_rows(landing: DataFrame) -> DataFrame:
+def weather_payload_rows(landing: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per location and day from the valid weather responses (landing copies collapsed first).
 
     Each index of the daily arrays gives a row: the day parsed at midnight and the measures as doubles
-    (JSON null, or text that is not a number, gives null). Nothing else is cleaned.
+    (JSON null, or text that is not a number, gives null). Nothing else is cleaned. `carried` names further
+    columns of the landing table to keep.
     """
     checked = _with_verdict(dedup_landings(landing))
     arrays = [F.from_json(F.col("_daily").getItem(name), ArrayType(StringType())).alias(name) for name in DAILY_ARRAYS]
     # Responses that are not 'ok' generate no rows. Generating from a conditional array, instead of
     # filtering first, keeps the filter from being pushed below the parse and repeating it.
     days = F.when(F.col("reason") == "ok", F.arrays_zip(*arrays))
-    rows = checked.select("response_id", "request_id", "city", "country_code", F.inline(days))
+    rows = checked.select("response_id", "request_id", "city", "country_code", *carried, F.inline(days))
     return rows.select(
         "response_id",
         "request_id",
@@ -101,6 +104,7 @@ def weather_payload_rows(landing: DataFrame) -> DataFrame:
         *[F.col(m).try_cast(DoubleType()).alias(m) for m in WEATHER_MEASURES],
         "city",
         "country_code",
+        *carried,
     )
 
 
