@@ -2,6 +2,7 @@
 
     python -m skyledger build <source_dir> <target_dir>
     python -m skyledger quality <source_dir>        exits with status 1 when a data test fails
+    python -m skyledger inputs <source_dir>         tests the bronze tables, with status 1 on a failure
     python -m skyledger report <name> <source_dir>  prints the first rows of a report
 """
 
@@ -15,7 +16,7 @@ from skyledger.session import local_session
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) < 2 or argv[0] not in {"build", "quality", "report"}:
+    if len(argv) < 2 or argv[0] not in {"build", "quality", "inputs", "report"}:
         print(__doc__)
         return 2
     spark = local_session()
@@ -24,8 +25,9 @@ def main(argv: list[str]) -> int:
             fact = jobs.build_warehouse(spark, argv[1], target=argv[2])
             print(f"built {fact.count()} fact rows into {argv[2]}")
             return 0
-        if argv[0] == "quality":
-            report = jobs.run_quality_tests(spark, argv[1]).cache()
+        if argv[0] in {"quality", "inputs"}:
+            tests = jobs.run_quality_tests if argv[0] == "quality" else jobs.run_declared_tests
+            report = tests(spark, argv[1]).cache()
             report.show(30, truncate=False)
             return 1 if quality.failed_tests(report) else 0
         getattr(jobs, argv[1])(spark, argv[2]).show(20, truncate=False)
