@@ -65,8 +65,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that nearly repeat an earlier one."""
-    return without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    """Every document without the lines that nearly repeat an earlier one, lines of one word included."""
+    return without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"), shortest=1)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
