@@ -33,8 +33,10 @@ def dedup_landings(landing: DataFrame, id_col: str = "response_id") -> DataFrame
         digest = [F.sha2(F.col("body"), 256).alias("_body_sha"), F.length("body").alias("_body_len")]
     keys = landing.select(id_col, *others, *digest)
     group = [c for c in keys.columns if c != id_col]
-    copies = keys.groupBy(*group).agg(F.array_sort(F.collect_set(id_col)).alias("_ids")).where(F.size("_ids") > 1)
-    later = copies.select(F.explode(F.slice("_ids", F.lit(2), F.size("_ids"))).alias(id_col))
+    copies = keys.groupBy(*group).agg(F.min(id_col).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    copies = copies.select(*[F.col(c).alias(f"_of_{c}") for c in group], "_first")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group])
+    later = keys.join(copies, same & (F.col(id_col) > F.col("_first"))).select(id_col)
     return landing.join(later, id_col, "left_anti")
 
 

@@ -66,6 +66,13 @@ def test_rows_from_valid_responses_only(spark):
     ]
 
 
+def test_many_copies_collapse_without_a_list_of_their_ids(spark):
+    rows = spark.range(3000).selectExpr("id AS response_id", "IF(id % 3 = 0, NULL, id % 3) AS city", "IF(id % 3 = 1, NULL, 'x') AS body")
+    found = landing.dedup_landings(rows)
+    assert sorted(r.response_id for r in found.collect()) == [0, 1, 2]
+    assert "collect_" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_request_outcomes_keep_failures(spark):
     rows = [
         (1, 7, 1, "Alder", "GB", 1.0, 1.0, "a", "b", 503, T, "{}"),
