@@ -1,4 +1,4 @@
-"""The operators over a folder of tables: `documents`, `labels` and `benchmark`, one Parquet table each.
+"""The operators over a folder of tables: `documents`, `labels`, `benchmark` and `embeddings`, one Parquet table each.
 
 Every job takes a session and the folder, works on the whole table and returns its result.
 """
@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import benchmark_overlaps
 from skyledger.llm.exact_dedup import exact_duplicates
+from skyledger.llm.hard_negatives import hard_negatives
 from skyledger.llm.line_dedup import without_repeated_lines
 from skyledger.llm.mixing import mix, repeating_weights, word_count
 from skyledger.llm.passages import repeated_passages
 from skyledger.llm.secret_scan import PATTERNS, listed, secret_spans
 from skyledger.llm.sharding import shard_rows
 from skyledger.llm.simhash import near_duplicates
+from skyledger.llm.token_counts import token_count
 from skyledger.llm.token_files import read_token_files, write_token_files
 from skyledger.llm.toxicity import toxicity, train
+from skyledger.llm.vectors import scaled
+from skyledger.llm.whitening import whiten
 from skyledger.session import ensure_checkpoint_dir
 
 SHARDS = 40
@@ -30,6 +34,10 @@ SEED = 20_240_601
 TOXIC_FROM = 0.3
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
 SOURCE_WEIGHTS, MIX_SHARE, MAX_COPIES = (3, 1, 2), 1.5, 2
+COMPONENTS = 32
+MAX_TOKENS = 512
+#: Positives of an anchor, negatives of a positive, and a negative's least and greatest percentage of its score.
+POSITIVES, NEGATIVES, NEGATIVE_PERCENT = 5, 3, (50, 95)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -132,3 +140,32 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words and more that occur before, with where they occur first."""
     return repeated_passages(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every complete embedding on the 32 strongest components, whitened. Entries are read in
+    steps of 1/64."""
+    vector = scaled(F.col("embedding"), 64, 1_000_000).alias("vector")
+    return whiten(table(spark, folder, "embeddings").select("vec_id", vector).where("vector is not null"), COMPONENTS)
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 512 tokens.
+
+    `tokenizer_dir` defaults to the folder that the environment variable TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    counted = table(spark, folder, "documents").select("doc_id", size, token_count(F.col("text"), tokenizer).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, mined among all of them. Entries are read in steps of 1/256.
+
+    Every seventh row counts for the next label, which stands in for labels that disagree with the vectors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vector = scaled(F.col("embedding"), 256).alias("vector")
+    vectors = table(spark, folder, "embeddings").select("vec_id", label.alias("label"), vector)
+    return hard_negatives(vectors, F.col("vec_id") % 50 == 0, POSITIVES, NEGATIVES, NEGATIVE_PERCENT)
