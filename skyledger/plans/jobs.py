@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from skyledger.operators import history, insights, maintenance, marts, pivots, quality, raw, star, topk
 from skyledger.operators import declared_tests as declared
 from skyledger.operators.staging import stg_holidays as clean_holidays
-from skyledger.plans import build, serving
+from skyledger.plans import build, dashboards, serving
 from skyledger.plans.warehouse import Warehouse
-from skyledger.sources import export, ingest
+from skyledger.sources import export, fetch, ingest
 from skyledger.sources import landing as landed
 from skyledger.session import materialize
 from skyledger.sources.bronze import read_holidays, read_table, read_weather
-from skyledger.sources.schemas import TABLE_SCHEMAS
+from skyledger.sources.schemas import TABLE_SCHEMAS, WEATHER_MEASURES
 from skyledger.sources.table_store import TableStore, run_folder
 from skyledger.streaming import weather_stream
 
@@ -452,6 +452,24 @@ def ingest_request_plan(
     return ingest.ingest_request_plan(_landing(spark, source_dir, "locations"), as_of or _today(), years)
 
 
+def fetch_and_land(
+    spark: SparkSession,
+    source_dir: str,
+    feeds: fetch.Feeds | None = None,
+    plan: DataFrame | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Request both feeds and land every try, failures included, in `target` (default: a new run folder).
+
+    Without `feeds` and a request plan, the landed responses of `source_dir` are fetched again from their record.
+    For the live services pass `fetch.LiveFeeds(partitions=20)` and the plan of `ingest_request_plan`.
+    """
+    landing = _landing(spark, source_dir, "weather_landing"), _landing(spark, source_dir, "holiday_landing")
+    requests = fetch.recorded_requests(*landing) if plan is None else fetch.planned_requests(plan)
+    store = TableStore(spark, target or run_folder(spark, "fetch"))
+    return fetch.tries_report(*fetch.fetch_and_land(store, feeds or fetch.RecordedFeeds(*landing), *requests))
+
+
 def request_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     return landed.request_outcomes(_landing(spark, source_dir, "weather_landing"))
 
@@ -487,6 +505,23 @@ def ingest_weather_landing(
     return ingest.run_weather_ingest(landing, store, run_ts, previous=read_weather(spark, source_dir))
 
 
+def ingest_chosen_fields(
+    spark: SparkSession,
+    source_dir: str,
+    fields: Sequence[str] = (*WEATHER_MEASURES, "snow_depth_max"),
+    run_ts: dt.datetime = RUN_TS,
+    target: str | None = None,
+) -> DataFrame:
+    """A weather ingest run that keeps the given daily fields; returns the new bronze table.
+
+    A response that lacks a field still gives its days, with nulls there, so a field can be added at any time.
+    `target` defaults to a new run folder. On an empty batch the bronze table of `source_dir` stays.
+    """
+    store = TableStore(spark, target or run_folder(spark, "weather-ingest"))
+    previous = read_weather(spark, source_dir)
+    return ingest.run_weather_ingest(_landing(spark, source_dir, "weather_landing"), store, run_ts, previous, fields)
+
+
 def ingest_holiday_landing(
     spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = None, target: str | None = None
 ) -> DataFrame:
@@ -625,6 +660,15 @@ def report_slice(spark: SparkSession, source_dir: str, city: str | None = None)
     return serving.report_slice(yearly, serving.YEARLY_PANEL, city)
 
 
+def publish_city_dashboards(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the panels of all locations to `target` (default: a new run folder), replacing the last ones.
+
+    `dashboards.city_dashboard` reads the panels of one location from there.
+    """
+    store = TableStore(spark, target or run_folder(spark, "dashboards"))
+    return dashboards.publish(store, dashboards.city_dashboards(_wh(spark, source_dir).fact))
+
+
 def bi_export(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Export the six BI tables to `target` (a JDBC URL or folder; default: a new run folder)."""
     weather, holidays = _bronze(spark, source_dir)

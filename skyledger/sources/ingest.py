@@ -9,6 +9,7 @@ verdict, and every request's outcome is written, so failed locations stay visibl
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,15 +90,23 @@ def lineage_stamp(df: DataFrame, source: str, run_ts: dt.datetime) -> DataFrame:
     )
 
 
-BRONZE_WEATHER_COLUMNS = ["time", *WEATHER_MEASURES, "city", "country_code"]
 BRONZE_HOLIDAY_COLUMNS = ["date", "localName", "name", "countryCode", "fixed", "global", "types"]
 LINEAGE_COLUMNS = ["_source_system", "_batch_id", "_ingested_at"]
+#: Columns of the bronze weather table that a daily field can't be named after.
+TAKEN_COLUMNS = {"time", "city", "country_code", "response_id", "request_id", *LINEAGE_COLUMNS}
 
 
-def weather_batch(landing: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """New bronze weather rows from landed responses, in bronze column order, with lineage."""
-    rows = landed.weather_payload_rows(landing).select(*BRONZE_WEATHER_COLUMNS)
-    return lineage_stamp(rows, WEATHER_SOURCE, run_ts)
+def weather_batch(landing: DataFrame, run_ts: dt.datetime, fields: Sequence[str] | None = None) -> DataFrame:
+    """New bronze weather rows from landed responses, in bronze column order, with lineage.
+
+    `fields` are the daily fields to keep. Those that a response lacks are null. Without a choice, the three
+    standard measures are kept and a response must hold them all.
+    """
+    chosen = WEATHER_MEASURES if fields is None else fields
+    if len({f.lower() for f in chosen} - TAKEN_COLUMNS) < len(chosen):
+        raise ValueError(f"daily fields must differ from each other and from {sorted(TAKEN_COLUMNS)}: {list(chosen)}")
+    rows = landed.weather_payload_rows(landing, fields=chosen, optional=fields is not None)
+    return lineage_stamp(rows.drop("response_id", "request_id"), WEATHER_SOURCE, run_ts)
 
 
 def holiday_batch(landing: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -113,17 +122,23 @@ def latest_fetch(landing: DataFrame) -> dt.datetime:
 
 
 def run_weather_ingest(
-    landing: DataFrame, store: TableStore, run_ts: dt.datetime, previous: DataFrame | None = None
+    landing: DataFrame,
+    store: TableStore,
+    run_ts: dt.datetime,
+    previous: DataFrame | None = None,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """A whole weather ingest run into `store`; returns the bronze weather table after the run.
 
     Writes `weather_quarantine` (invalid responses and their verdict) and `request_outcomes`, then replaces
     `weather` atomically if the batch has rows. An empty batch leaves the previous table, which is either
     the store's current `weather` or `previous`. The uncleaned copy is exposed as the view `raw_weather`.
+    `fields` are as in `weather_batch`.
     """
-    store.write("weather_quarantine", landed.weather_quarantine(landing))
+    batch = weather_batch(landing, run_ts, fields)
+    quarantine = landed.weather_quarantine(landing, WEATHER_MEASURES if fields is None else fields, fields is not None)
+    store.write("weather_quarantine", quarantine)
     store.write("request_outcomes", landed.request_outcomes(landing))
-    batch = weather_batch(landing, run_ts)
     if not store.write_if_rows("weather", batch) and not store.exists("weather"):
         bronze = previous if previous is not None else batch
     else:

@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, MapType, StringType, StructField, StructType
 
 from skyledger.functions.calendar import parse_day
+from skyledger.session import materialize
 from skyledger.sources.schemas import HOLIDAY_ELEMENT, WEATHER_MEASURES
 
-DAILY_ARRAYS = ["time", *WEATHER_MEASURES]
-
 
 def dedup_landings(landing: DataFrame, id_col: str = "response_id") -> DataFrame:
     """Collapse rows equal in every column except the id into one, keeping the lowest id.
 
-    Bodies are compared through a SHA-256 digest and their length, so the grouping shuffle carries short
-    keys instead of response texts. Only the few ids of later copies are then joined to take them out.
+    Bodies are compared through a SHA-256 digest and their length, so grouping shuffles short keys only. The ids
+    of later copies are few and are written first: Spark then knows their size and sends them to the response
+    texts, which stay where they are.
     """
     others = [c for c in landing.columns if c not in (id_col, "body")]
     digest = []
@@ -37,16 +37,17 @@ def dedup_landings(landing: DataFrame, id_col: str = "response_id") -> DataFrame
     copies = copies.select(*[F.col(c).alias(f"_of_{c}") for c in group], "_first")
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group])
     later = keys.join(copies, same & (F.col(id_col) > F.col("_first"))).select(id_col)
-    return landing.join(later, id_col, "left_anti")
+    return landing.join(materialize(later), id_col, "left_anti")
 
 
 # The `daily` object of a weather body with each member kept as its raw JSON text.
 DAILY_AS_TEXT = StructType([StructField("daily", MapType(StringType(), StringType()), True)])
 
 
-def _with_verdict(landing: DataFrame) -> DataFrame:
+def _with_verdict(landing: DataFrame, fields: Sequence[str] = WEATHER_MEASURES, optional: bool = False) -> DataFrame:
     """Add `_daily` (daily members as JSON text), `n_days` and `reason` with one parse of each body.
 
+    `fields` are the daily arrays that must be as long as the days. They must all be there unless `optional`.
     Each body is parsed twice in all: once to check it is a JSON object, once into the `daily` map. The
     array texts taken from the map are then measured, not the whole body again.
     """
@@ -54,10 +55,9 @@ def _with_verdict(landing: DataFrame) -> DataFrame:
     daily = F.from_json(body, DAILY_AS_TEXT).getField("daily")
     with_daily = landing.withColumn("_daily", daily)
     d = F.col("_daily")
-    lengths = {name: F.json_array_length(d.getItem(name)) for name in DAILY_ARRAYS}
-    first = lengths["time"]
-    any_missing = reduce(lambda a, b: a | b, [n.isNull() for n in lengths.values()])
-    ragged = reduce(lambda a, b: a | b, [n != first for name, n in lengths.items() if name != "time"])
+    first, *lengths = [F.json_array_length(d.getItem(name)) for name in ("time", *fields)]
+    any_missing = reduce(lambda a, b: a | b, [n.isNull() for n in ([first] if optional else [first, *lengths])])
+    ragged = reduce(lambda a, b: a | b, [F.coalesce(n != first, F.lit(False)) for n in lengths], F.lit(False))
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), "http_error")
         .when(body.isNull(), "no_body")
@@ -86,15 +86,26 @@ def _parse_day(text: Column) -> Column:
     return parse_day(text)
 
 
-def weather_payload_rows(landing: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def weather_payload_rows(
+    landing: DataFrame,
+    carried: Sequence[str] = (),
+    fields: Sequence[str] = WEATHER_MEASURES,
+    optional: bool = False,
+) -> DataFrame:
     """One row per location and day from the valid weather responses (landing copies collapsed first).
 
     Each index of the daily arrays gives a row: the day parsed at midnight and the measures as doubles
     (JSON null, or text that is not a number, gives null). Nothing else is cleaned. `carried` names further
-    columns of the landing table to keep.
+    columns of the landing table to keep. `fields` are the daily measures to read; with `optional`, a response
+    that lacks one of them still counts and gives nulls there.
     """
-    checked = _with_verdict(dedup_landings(landing))
-    arrays = [F.from_json(F.col("_daily").getItem(name), ArrayType(StringType())).alias(name) for name in DAILY_ARRAYS]
+    checked = _with_verdict(dedup_landings(landing), fields, optional)
+
+    def entries(name: str) -> Column:
+        # A missing array becomes an empty one, which is filled up with nulls to the number of days.
+        return F.coalesce(F.from_json(F.col("_daily").getItem(name), ArrayType(StringType())), F.array()).alias(name)
+
+    arrays = [entries(name) for name in ("time", *fields)]
     # Responses that are not 'ok' generate no rows. Generating from a conditional array, instead of
     # filtering first, keeps the filter from being pushed below the parse and repeating it.
     days = F.when(F.col("reason") == "ok", F.arrays_zip(*arrays))
@@ -103,16 +114,18 @@ def weather_payload_rows(landing: DataFrame, carried: Sequence[str] = ()) -> Dat
         "response_id",
         "request_id",
         _parse_day(F.col("time")).alias("time"),
-        *[F.col(m).try_cast(DoubleType()).alias(m) for m in WEATHER_MEASURES],
+        *[F.col(m).try_cast(DoubleType()).alias(m) for m in fields],
         "city",
         "country_code",
         *carried,
     )
 
 
-def weather_quarantine(landing: DataFrame) -> DataFrame:
+def weather_quarantine(
+    landing: DataFrame, fields: Sequence[str] = WEATHER_MEASURES, optional: bool = False
+) -> DataFrame:
     """Landed weather responses that must not be parsed, with their verdict."""
-    return _with_verdict(landing).where(F.col("reason") != "ok").drop("_daily", "n_days")
+    return _with_verdict(landing, fields, optional).where(F.col("reason") != "ok").drop("_daily", "n_days")
 
 
 def request_outcomes(landing: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _COMMITS = "_commits"
@@ -71,6 +72,21 @@ class TableStore:
         self._fs(marker).create(self._path(marker), False).close()
         return version
 
+    def reserve(self, series: str) -> int:
+        """The next number of a series, from 1. No other caller gets the same one, not even at the same time."""
+        folder = f"{self.root}/_{series}"
+        fs = self._fs(folder)
+        while True:
+            taken = fs.listStatus(self._path(folder)) if fs.exists(self._path(folder)) else []
+            number = 1 + max((int(s.getPath().getName()) for s in taken), default=0)
+            marker = self._path(f"{folder}/{number}")
+            try:
+                fs.create(marker, False).close()
+                return number
+            except Py4JJavaError:
+                if not fs.exists(marker):  # otherwise another run was faster: take the number after it
+                    raise
+
     def write_if_rows(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> bool:
         """Replace `name` only when `df` has rows; an empty batch leaves the table as it was."""
         if df.isEmpty():

@@ -5,8 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from skyledger.sources import landing
-from skyledger.sources.schemas import HOLIDAY_LANDING, WEATHER_LANDING
+import pytest
+from conftest import data_dir
+
+from skyledger.plans import jobs
+from skyledger.sources import ingest, landing
+from skyledger.sources.bronze import read_table
+from skyledger.sources.schemas import BRONZE_WEATHER, HOLIDAY_LANDING, WEATHER_LANDING
+from skyledger.sources.table_store import TableStore
 
 T = dt.datetime(2026, 1, 20, 6, 0, 0)
 
@@ -111,3 +117,35 @@ def test_holiday_rows_and_types(spark):
     assert types == {"New Year": "Public,Bank", "May Day": "", "Bare": "Optional", "Odd": None}
     dates = {r.name: r.date for r in out}
     assert dates["New Year"] == dt.datetime(2026, 1, 1) and dates["Odd"] is None
+
+
+def test_chosen_fields_lose_no_row(spark, tmp_path):
+    # Made-up bodies: with and without snow depth, no array, and one of another length.
+    bodies = {
+        1: daily(time=["2026-01-01", "2026-01-02"], snow_depth_max=[0.5, None], wind=[1]),
+        2: daily(time=["2026-01-01"], temperature_2m_max=[3]),
+        3: daily(time=["2026-01-01"], snow_depth_max="deep"),
+        4: daily(time=["2026-01-01"], snow_depth_max=[1, 2]),
+        5: daily(time=[], snow_depth_max=[]),
+        6: daily(snow_depth_max=[1]),
+    }
+    rows = [(i, i, 1, f"c{i}", "GB", 1.0, 1.0, "a", "b", 200, T, body) for i, body in bodies.items()]
+    spark.createDataFrame(rows, WEATHER_LANDING).write.parquet(str(tmp_path / "weather_landing.parquet"))
+    spark.createDataFrame([], BRONZE_WEATHER).write.parquet(str(tmp_path / "weather_obs.parquet"))
+    target = str(tmp_path / "run")
+    found = jobs.ingest_chosen_fields(spark, str(tmp_path), ["snow_depth_max", "temperature_2m_max"], target=target)
+    assert found.columns == ["time", "snow_depth_max", "temperature_2m_max", "city", "country_code", *ingest.LINEAGE_COLUMNS]
+    assert sorted((r.city, r.time.day, r.snow_depth_max, r.temperature_2m_max) for r in found.collect()) == [
+        ("c1", 1, 0.5, None), ("c1", 2, None, None), ("c2", 1, None, 3.0), ("c3", 1, None, None),
+    ]
+    reasons = {r.response_id: r.reason for r in TableStore(spark, target).read("weather_quarantine").collect()}
+    assert reasons == {4: "ragged", 5: "empty", 6: "missing_array"}
+    for fields in (["city"], ["a", "A"]):
+        with pytest.raises(ValueError):
+            ingest.weather_batch(spark.createDataFrame([], WEATHER_LANDING), T, fields)
+
+
+def test_response_texts_stay_where_they_are(spark):
+    stored = read_table(spark, data_dir("sf0.01"), "weather_landing")
+    plan = landing.dedup_landings(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
