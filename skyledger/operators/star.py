@@ -1,8 +1,8 @@
 """Silver enrichment and the gold star schema: date, location and holiday dimensions and the daily fact.
 
-Holiday calendars and the dimensions are small next to the weather rows, so they join by broadcast once
-their size has been checked. The weather side is never shuffled for these joins. Row ids are assigned
-by per-day running counts or range partitioning (see `ordering`), never by a window over one partition.
+Holiday calendars and the dimensions are small next to the weather rows, so Spark broadcasts them while their
+size allows it, and the weather side stays in place. Row ids are assigned by range partitioning (see
+`ordering`), never by a window over one partition.
 """
 
 from __future__ import annotations
@@ -113,7 +113,11 @@ def dim_location(stg_weather: DataFrame) -> DataFrame:
     """
     pairs = stg_weather.select("city", "country_code").distinct()
     order = [F.col("city").asc_nulls_last(), F.col("country_code").asc_nulls_last()]
-    numbered = sequential_ids(pairs, order, order, "location_id")
+    return location_members(sequential_ids(pairs, order, order, "location_id"))
+
+
+def location_members(numbered: DataFrame) -> DataFrame:
+    """Members of the location dimension from numbered (city, country_code) pairs."""
     cc = F.col("country_code")
     return numbered.select(
         F.col("location_id").cast(IntegerType()).alias("location_id"),
@@ -146,15 +150,20 @@ def dim_holiday(stg_holidays: DataFrame) -> DataFrame:
     the quality report shows it. The calendar is bounded by countries x years, not by the weather data,
     so ranking its distinct names in one window is cheap.
     """
-    variants = stg_holidays.select("holiday_name", "local_name", "country_code", "is_global", "holiday_type").distinct()
-    names = variants.select("country_code", "holiday_name").distinct()
+    names = stg_holidays.select("country_code", "holiday_name").distinct()
     ranked = names.withColumn(
         "holiday_id",
         F.dense_rank()
         .over(Window.orderBy(F.col("country_code").asc_nulls_last(), F.col("holiday_name").asc_nulls_last()))
         .cast(IntegerType()),
     )
-    v, r = variants.alias("v"), ranked.alias("r")
+    return holiday_members(stg_holidays, ranked)
+
+
+def holiday_members(stg_holidays: DataFrame, ids: DataFrame) -> DataFrame:
+    """Members of the holiday dimension: all variants with the id of their (country_code, holiday_name), and member 0."""
+    variants = stg_holidays.select("holiday_name", "local_name", "country_code", "is_global", "holiday_type").distinct()
+    v, r = variants.alias("v"), ids.alias("r")
     joined = v.join(
         r,
         F.col("v.country_code").eqNullSafe(F.col("r.country_code"))
@@ -166,6 +175,7 @@ def dim_holiday(stg_holidays: DataFrame) -> DataFrame:
     return joined.unionByName(default)
 
 
+FACT_TABLE = "fact_daily_weather"
 FACT_COLUMNS = [
     "fact_id",
     "date_key",
@@ -191,21 +201,26 @@ def fact_daily_weather(
     variants repeat a day. Rows without a holiday get id 0. The id order is completed with every other
     column, so equal rows are the only ones whose ids may swap.
     """
+    joined = fact_rows(silver, dim_location, dim_holiday)
+    order = [
+        F.col(c).asc_nulls_last()
+        for c in ["date_key", "city", "country_code", "holiday_id", "holiday_name", "is_holiday", *MEASURES]
+    ]
+    # All sort columns are range keys, so the rows of one day spread over as many tasks as they need.
+    return sequential_ids(joined, order, order, "fact_id").select(*FACT_COLUMNS)
+
+
+def fact_rows(silver: DataFrame, dim_location: DataFrame, dim_holiday: DataFrame) -> DataFrame:
+    """The fact without its row id: silver rows with the keys of their location and holiday."""
     locations = dim_location.select("location_id", F.col("city_name").alias("city"), "country_code")
     holidays = dim_holiday.select(F.col("holiday_id").alias("_dim_holiday_id"), "holiday_name", "country_code")
-    joined = (
+    return (
         silver.join(locations, ["city", "country_code"], "inner")
         .join(holidays, ["holiday_name", "country_code"], "left")
         .withColumn("holiday_id", F.coalesce(F.col("_dim_holiday_id"), F.lit(0)).cast(IntegerType()))
         .drop("_dim_holiday_id")
         .select([c for c in FACT_COLUMNS if c != "fact_id"])
     )
-    order = [
-        F.col(c).asc_nulls_last()
-        for c in ["date_key", "city", "country_code", "holiday_id", "holiday_name", "is_holiday", *MEASURES]
-    ]
-    # All sort columns are range keys, so the rows of one day spread over as many tasks as they need.
-    return sequential_ids(joined, order, order, "fact_id").select(*FACT_COLUMNS)
 
 
 STAR_JOIN_COLUMNS = [

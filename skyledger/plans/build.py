@@ -20,7 +20,7 @@ from skyledger.sources.table_store import TableStore
 # Table names of a build, in the order they are written.
 SILVER_TABLE = "silver_weather_holidays"
 DIMENSIONS = ["dim_date", "dim_location", "dim_holiday"]
-FACT_TABLE = "fact_daily_weather"
+FACT_TABLE = star.FACT_TABLE
 
 
 def read_fact(store: TableStore) -> DataFrame:

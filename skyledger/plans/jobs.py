@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import history, insights, maintenance, marts, pivots, quality, raw, star, topk
 from skyledger.operators import declared_tests as declared
 from skyledger.operators.staging import stg_holidays as clean_holidays
-from skyledger.plans import build, dashboards, serving
+from skyledger.plans import build, dashboards, incremental, serving
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources import export, fetch, ingest
 from skyledger.sources import landing as landed
@@ -639,6 +639,15 @@ def build_warehouse(spark: SparkSession, source_dir: str, target: str | None = N
     return build.build_warehouse(_wh(spark, source_dir), store)
 
 
+def incremental_build(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the warehouse in `target` (default: a new run folder) up to date with all loads; returns the fact.
+
+    Loads applied before change nothing. `incremental.IncrementalWarehouse` reads the dimensions and marts.
+    """
+    store = TableStore(spark, target or run_folder(spark, "incremental"))
+    return incremental.incremental_build(store, *_bronze(spark, source_dir)).fact
+
+
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.layer_row_counts(_wh(spark, source_dir))
 
