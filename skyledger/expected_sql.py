@@ -7,9 +7,9 @@ names so the tests can run each one next to the Spark job and compare results.
 from __future__ import annotations
 
 from skyledger.functions.sqltext import with_ctes
-from skyledger.plans import build
+from skyledger.plans import build, dashboards
 from skyledger.operators import insights, maintenance, marts, pivots, quality, raw, staging, star, topk
-from skyledger.sources import ingest, landing
+from skyledger.sources import fetch, ingest, landing
 from skyledger.streaming import weather_stream
 
 G = star.GOLD_CTES
@@ -93,6 +93,9 @@ def statements() -> dict[str, str]:
     out["weather_payload_audit"] = landing.WEATHER_PAYLOAD_AUDIT_SQL
     out["weather_payload_rows"] = landing.WEATHER_PAYLOAD_ROWS_SQL
     out["holiday_payload_rows"] = landing.HOLIDAY_PAYLOAD_ROWS_SQL
+    out["fetch_and_land"] = fetch.FETCH_AND_LAND_SQL
+    out["ingest_chosen_fields"] = ingest.INGEST_CHOSEN_FIELDS_SQL
+    out["publish_city_dashboards"] = with_ctes(marts_ctes, dashboards.PUBLISH_CITY_DASHBOARDS_SQL)
     out["ingest_request_plan"] = ingest.INGEST_REQUEST_PLAN_SQL
     out["stream_weather_landing"] = weather_stream.STREAM_WEATHER_LANDING_SQL
     out["layer_row_counts"] = with_ctes(marts_ctes, build.LAYER_ROW_COUNTS_SQL)

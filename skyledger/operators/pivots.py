@@ -84,11 +84,16 @@ def pivot_monthly_by_city_day_type(monthly: DataFrame, cities: Sequence[str] | N
     regular = _city_map(rows.where(F.col("day_type") == REGULAR), label, F.col("avg_max_temp"), "regular_max_by_city")
     return (
         holiday.join(regular, "_row", "full")
-        .select(F.col("_row").alias("month"), "holiday_max_by_city", "regular_max_by_city")
+        .select(F.col("_row").alias("month"), *[_or_empty(name) for name in ("holiday_max_by_city", "regular_max_by_city")])
         .orderBy("month")
     )
 
 
+def _or_empty(name: str) -> Column:
+    """A month without days of a type has an empty map, not a null one."""
+    return F.coalesce(F.col(name), F.create_map().cast("map<string,double>")).alias(name)
+
+
 def yearly_by_city(yearly: DataFrame) -> DataFrame:
     """One row per year and city name with mean maximum temperature and total rain, for any number of cities."""
     return yearly.groupBy(F.col("year").cast("string").alias("year"), "city").agg(

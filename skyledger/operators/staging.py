@@ -16,19 +16,6 @@ from skyledger.functions.text import country, trim_spaces
 TEMP_TYPE = DecimalType(5, 2)
 PRECIP_TYPE = DecimalType(6, 2)
 
-STG_WEATHER_COLUMNS = [
-    "date_key",
-    "city",
-    "country_code",
-    "temperature_2m_max",
-    "temperature_2m_min",
-    "precipitation_sum",
-    "is_valid_temp_range",
-    "_source_system",
-    "_batch_id",
-    "_ingested_at",
-]
-
 
 def stg_weather(weather: DataFrame) -> DataFrame:
     """Clean bronze weather.
@@ -69,18 +56,6 @@ def stg_weather_keys(weather: DataFrame) -> DataFrame:
     )
 
 
-STG_HOLIDAYS_COLUMNS = [
-    "date_key",
-    "holiday_name",
-    "local_name",
-    "country_code",
-    "is_global",
-    "holiday_type",
-    "_source_system",
-    "_batch_id",
-    "_ingested_at",
-]
-
 
 def stg_holidays(holidays: DataFrame) -> DataFrame:
     """Clean bronze holidays.

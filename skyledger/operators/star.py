@@ -17,26 +17,6 @@ from skyledger.operators.staging import STG_HOLIDAYS_SQL, STG_WEATHER_SQL
 
 MEASURES = ["temperature_2m_max", "temperature_2m_min", "precipitation_sum"]
 
-SILVER_COLUMNS = [
-    "date_key",
-    "city",
-    "country_code",
-    *MEASURES,
-    "is_valid_temp_range",
-    "year",
-    "month",
-    "day",
-    "day_of_week",
-    "is_weekend",
-    "is_holiday",
-    "holiday_name",
-    "local_name",
-    "holiday_type",
-    "is_global_holiday",
-    "_batch_id",
-    "_ingested_at",
-]
-
 
 def holiday_enrichment(
     stg_weather: DataFrame, stg_holidays: DataFrame

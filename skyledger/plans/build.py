@@ -1,8 +1,7 @@
 """The whole bronze-to-gold build into a table store, and the layer audit.
 
-The build computes each layer once: silver from bronze (checkpointed), the dimensions and the fact from
-silver, the marts from the fact as written. Checkpoints and written tables cut the lineage, so a lost
-executor recomputes at most one stage of the build.
+The build computes each layer once: silver from bronze, the dimensions and the fact from silver, the marts from
+the fact as written. Written tables cut the lineage, so a lost executor recomputes at most one stage of the build.
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from skyledger.operators import marts, staging, star
+from skyledger.operators import marts, rollups, star
 from skyledger.plans.warehouse import Warehouse
+from skyledger.session import materialize
 from skyledger.sources.table_store import TableStore
 
 # Table names of a build, in the order they are written.
@@ -39,20 +39,23 @@ def build_warehouse(wh: Warehouse, store: TableStore) -> DataFrame:
     wh.stg_weather.createOrReplaceTempView("stg_weather")
     wh.stg_holidays.createOrReplaceTempView("stg_holidays")
 
-    # Each relation is built once by the warehouse (silver and the fact are checkpointed as they are
-    # built), written, and the marts are computed from the fact as written.
+    # The marts are computed from the fact as written.
     store.write(SILVER_TABLE, wh.silver)
     store.write("dim_date", wh.dim_date)
     store.write("dim_location", wh.dim_location)
     store.write("dim_holiday", wh.dim_holiday)
-    store.write(FACT_TABLE, wh.fact, partition_by=["year"])
-    fact = read_fact(store)
+    fact = write_fact(wh, store)
+    totals = materialize(rollups.monthly_totals(fact))
     for name, build in marts.MARTS.items():
-        store.write(name, build(fact))
+        by_total = rollups.MARTS_FROM_TOTALS.get(name)
+        store.write(name, by_total(totals) if by_total else build(fact))
     return fact
 
 
-LAYER_COLUMNS = ["layer", "table_name", "row_count"]
+def write_fact(wh: Warehouse, store: TableStore) -> DataFrame:
+    """Write the fact, partitioned by year, and read it back."""
+    store.write(FACT_TABLE, wh.numbered_fact, partition_by=["year"])
+    return read_fact(store)
 
 
 def layer_row_counts(wh: Warehouse) -> DataFrame:
@@ -77,12 +80,6 @@ def layer_row_counts(wh: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def staging_views(wh: Warehouse) -> None:
-    """Expose the cleaned bronze tables as the views `stg_weather` and `stg_holidays`."""
-    staging.stg_weather(wh.weather).createOrReplaceTempView("stg_weather")
-    staging.stg_holidays(wh.holidays).createOrReplaceTempView("stg_holidays")
-
-
 # Row counts of every layer, over the gold and mart expressions of the expected-result SQL.
 LAYER_ROW_COUNTS_SQL = """
 SELECT 'bronze' AS layer, 'weather' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM weather_obs

@@ -23,7 +23,7 @@ from skyledger.sources import landing as landed
 from skyledger.session import materialize
 from skyledger.sources.bronze import read_holidays, read_table, read_weather
 from skyledger.sources.schemas import TABLE_SCHEMAS, WEATHER_MEASURES
-from skyledger.sources.table_store import TableStore, run_folder
+from skyledger.sources.table_store import PartitionedTable, TableStore, run_folder
 from skyledger.streaming import weather_stream
 
 #: Default day and time of a scheduled run.
@@ -73,10 +73,7 @@ def dim_holiday(spark: SparkSession, source_dir: str, target: str | None = None)
 
 def fact_daily_weather(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The daily fact, written to `target` (default: a new run folder) partitioned by year."""
-    fact = _wh(spark, source_dir).fact
-    store = TableStore(spark, target or run_folder(spark, build.FACT_TABLE))
-    store.write(build.FACT_TABLE, fact, partition_by=["year"])
-    return build.read_fact(store)
+    return build.write_fact(_wh(spark, source_dir), TableStore(spark, target or run_folder(spark, build.FACT_TABLE)))
 
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -403,24 +400,32 @@ def holiday_variant_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def retention_archive(
     spark: SparkSession, source_dir: str, as_of: dt.date | None = None, target: str | None = None
 ) -> DataFrame:
-    """Bronze weather rows older than five years before `as_of` (default: today, UTC).
+    """Bronze weather rows older than five years before `as_of` (default: today, UTC), moved to an archive.
 
-    They are added to the table `weather_archive` in `target` (default: a new run folder), and the others
-    replace the table `weather` there. A later run starts from that active table, so running again moves
-    nothing twice and active plus archive stays the whole input.
+    In `target` (default: a new run folder) the other rows replace the table `weather`, from which a later run
+    starts. The archive has a part for each version of that table that rows were moved from. A run that broke off
+    before the active table was replaced is repeated from the same version and replaces its own part, so active
+    plus archive is always the whole input. `weather_archive` reads the archive.
     """
     store = TableStore(spark, target or run_folder(spark, "retention"))
-    weather = store.read("weather") if store.exists("weather") else read_weather(spark, source_dir)
+    version = store.current_version("weather")
+    weather = store.read("weather") if version else read_weather(spark, source_dir)
     active, archived = maintenance.retention_split(weather, as_of or _today())
-    if store.exists("weather_archive"):
-        if archived.isEmpty():
-            return archived
-        archived_before = store.read("weather_archive")
-        store.write("weather_archive", archived_before.unionByName(archived))
-    else:
-        store.write("weather_archive", archived)
+    if version and archived.isEmpty():
+        return archived
+    moved_from = version or "source"
+    _archive(store).write(archived.withColumn("moved_from", F.lit(moved_from)), [moved_from])
     store.write("weather", active)
-    return archived
+    return _archive(store).read(weather.schema, [moved_from])
+
+
+def _archive(store: TableStore) -> PartitionedTable:
+    return PartitionedTable(store, "weather_archive", "moved_from")
+
+
+def weather_archive(spark: SparkSession, target: str) -> DataFrame:
+    """All rows that `retention_archive` has moved to the archive in `target`."""
+    return _archive(TableStore(spark, target)).read(TABLE_SCHEMAS["weather_obs"])
 
 
 def source_freshness(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -572,8 +577,9 @@ def _city_days(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_city_days(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Bring bronze and newly landed readings into the history in `target` (default: a new run folder).
 
-    The table `current_readings` holds the reading that counts for each location and day; a later run adds its
-    landings to it, and the same input again changes nothing. `city_days` adds the holidays and is returned.
+    The table `current_readings` holds the reading that counts for each location and day, `holidays` every named
+    holiday; a later run adds its landings to them, and the same input again changes nothing. `city_days` joins the
+    two and is returned.
     Invalid responses go to `weather_quarantine` with their reason.
     """
     store = TableStore(spark, target or run_folder(spark, "city-days"))
@@ -582,7 +588,11 @@ def refresh_city_days(spark: SparkSession, source_dir: str, target: str | None =
     if store.exists("current_readings"):
         found = store.read("current_readings").unionByName(found)
     store.write("current_readings", history.latest(found))
-    store.write("city_days", history.city_days(store.read("current_readings"), _calendar(spark, source_dir)))
+    calendar = _calendar(spark, source_dir)
+    if store.exists("holidays"):
+        calendar = store.read("holidays").unionByName(calendar).distinct()
+    store.write("holidays", calendar)
+    store.write("city_days", history.city_days(store.read("current_readings"), store.read("holidays")))
     return store.read("city_days")
 
 

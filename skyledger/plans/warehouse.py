@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import marts, staging, star
+from skyledger.operators import marts, rollups, staging, star
 from skyledger.session import materialize
 from skyledger.sources.bronze import input_signature, read_holidays, read_weather
 
@@ -24,9 +24,9 @@ _BUILT: dict[tuple, "Warehouse"] = {}
 class Warehouse:
     """Silver and gold relations derived from a bronze weather table and a bronze holiday table.
 
-    Silver and the fact are checkpointed in the session's checkpoint folder when first built, so every
-    report over one `Warehouse` reads the built fact instead of rebuilding it from bronze, as reports
-    read the gold tables of a built warehouse.
+    Silver and the fact are written to the session's checkpoint folder when first used, so every report over one
+    `Warehouse` reads the built fact instead of rebuilding it from bronze, as reports read the gold tables of a
+    built warehouse.
     """
 
     def __init__(self, weather: DataFrame, holidays: DataFrame):
@@ -62,7 +62,7 @@ class Warehouse:
 
     @cached_property
     def silver(self) -> DataFrame:
-        """The silver table, checkpointed when first used: the fact, the quality report and the layer
+        """The silver table, written when first used: the fact, the quality report and the layer
         audit all read it, and a written copy cuts the lineage back to bronze."""
         silver = star.holiday_enrichment(self.stg_weather, self.stg_holidays)
         return materialize(silver)
@@ -84,14 +84,25 @@ class Warehouse:
     def dim_holiday(self) -> DataFrame:
         return star.dim_holiday(self.stg_holidays)
 
+    @cached_property
+    def numbered_fact(self) -> DataFrame:
+        """The fact over the rows that were written to number it; a build writes its table straight from here."""
+        return star.fact_daily_weather(self.silver, self.dim_location, self.dim_holiday)
+
     @cached_property
     def fact(self) -> DataFrame:
-        # Checkpointed once, so reports read the built fact instead of rebuilding it from bronze.
-        fact = star.fact_daily_weather(self.silver, self.dim_location, self.dim_holiday)
-        return materialize(fact)
+        """The fact, written when first used, so reports read it instead of rebuilding it from bronze."""
+        return materialize(self.numbered_fact)
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        """Totals by location and month, from which five of the marts follow without another scan of the fact."""
+        return materialize(rollups.monthly_totals(self.fact))
 
     def mart(self, name: str) -> DataFrame:
         """One of the six marts by name, e.g. 'mart_weather_summary'."""
+        if name in rollups.MARTS_FROM_TOTALS:
+            return rollups.MARTS_FROM_TOTALS[name](self.totals)
         return marts.MARTS[name](self.fact)
 
     def relations(self) -> dict[str, DataFrame]:

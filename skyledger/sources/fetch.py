@@ -231,3 +231,23 @@ def tries_report(weather: DataFrame, holidays: DataFrame) -> DataFrame:
             F.lit(1).alias("attempt"), F.lit(0).alias("waited_seconds"), "http_status", "body",
         )
     )
+
+
+# Every try of the landed requests, answered from the landings: a request is tried until status 200, three times at most.
+FETCH_AND_LAND_SQL = """
+WITH answers AS (
+  SELECT * FROM weather_landing
+  QUALIFY row_number() OVER (PARTITION BY request_id, attempt ORDER BY response_id) = 1
+),
+requests AS (
+  SELECT request_id, least(3, coalesce(min(attempt) FILTER (WHERE http_status = 200), 3)) AS last
+  FROM answers GROUP BY request_id
+),
+tries AS (SELECT request_id, unnest(range(1, CAST(last AS BIGINT) + 1)) AS attempt FROM requests)
+SELECT 'weather' AS feed, t.request_id, CAST(NULL AS VARCHAR) AS country_code, CAST(NULL AS INTEGER) AS year,
+  CAST(t.attempt AS INTEGER) AS attempt, CAST(5 * (t.attempt - 1) AS INTEGER) AS waited_seconds, a.http_status, a.body
+FROM tries t LEFT JOIN answers a ON t.request_id = a.request_id AND t.attempt = a.attempt
+UNION ALL
+SELECT 'holiday', NULL, country_code, year, 1, 0, http_status, body FROM holiday_landing
+QUALIFY row_number() OVER (PARTITION BY country_code, year ORDER BY response_id) = 1
+"""

@@ -179,6 +179,31 @@ FROM (SELECT DISTINCT country_code FROM locations) c, win,
   LATERAL (SELECT unnest(range(year(win.start_date), year(win.end_date) + 1)) AS year) y
 """
 
+# Bronze rows of an ingest run that keeps snow depth beside the standard measures.
+INGEST_CHOSEN_FIELDS_SQL = f"""
+WITH landed AS (
+  SELECT *, CASE WHEN json_valid(body) THEN json_extract(body, '$.daily') END AS daily
+  FROM ({landed.DEDUP_WEATHER_SQL}) WHERE http_status = 200
+),
+sized AS (
+  SELECT *, json_array_length(daily, '$.time') AS days,
+    list_transform(['temperature_2m_max', 'temperature_2m_min', 'precipitation_sum', 'snow_depth_max'], lambda f:
+      CASE WHEN json_type(daily, '$.' || f) = 'ARRAY' THEN json_array_length(daily, '$.' || f) END) AS lengths
+  FROM landed WHERE json_type(daily, '$.time') = 'ARRAY'
+),
+entries AS (
+  SELECT *, unnest(range(CAST(days AS BIGINT))) AS i FROM sized WHERE len(list_filter(lengths, lambda n: n != days)) = 0
+)
+SELECT CAST(try_strptime(json_extract_string(daily, '$.time[' || i || ']'), '%Y-%m-%d') AS TIMESTAMP) AS time,
+  TRY_CAST(json_extract_string(daily, '$.temperature_2m_max[' || i || ']') AS DOUBLE) AS temperature_2m_max,
+  TRY_CAST(json_extract_string(daily, '$.temperature_2m_min[' || i || ']') AS DOUBLE) AS temperature_2m_min,
+  TRY_CAST(json_extract_string(daily, '$.precipitation_sum[' || i || ']') AS DOUBLE) AS precipitation_sum,
+  TRY_CAST(json_extract_string(daily, '$.snow_depth_max[' || i || ']') AS DOUBLE) AS snow_depth_max,
+  city, country_code, 'weather_api' AS _source_system, '20260215_060000' AS _batch_id,
+  TIMESTAMP '2026-02-15 06:00:00' AS _ingested_at
+FROM entries
+"""
+
 
 def union_batches(frames: list[DataFrame]) -> DataFrame:
     """Append per-location batches by column name, keeping duplicates; a column missing from a batch is null."""

@@ -194,7 +194,8 @@ def holiday_errors(landing: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- expected-result SQL over the landing tables
 
-_DEDUP_WEATHER_SQL = """
+# Landed weather responses without later copies.
+DEDUP_WEATHER_SQL = """
 SELECT * FROM weather_landing
 QUALIFY response_id = min(response_id) OVER (PARTITION BY request_id, attempt, city, country_code, latitude,
   longitude, start_date, end_date, http_status, fetched_at, body)
@@ -226,7 +227,7 @@ FROM v
 
 # Final outcome per weather request.
 REQUEST_OUTCOMES_SQL = f"""
-WITH u AS ({_DEDUP_WEATHER_SQL})
+WITH u AS ({DEDUP_WEATHER_SQL})
 SELECT request_id, min(city) AS city, min(country_code) AS country_code,
   CAST(count(DISTINCT attempt) AS INTEGER) AS attempts,
   arg_max_null(http_status, (attempt, fetched_at, response_id)) AS final_status,
@@ -237,7 +238,7 @@ FROM u GROUP BY request_id
 
 # One row per day of every valid weather response.
 WEATHER_PAYLOAD_ROWS_SQL = f"""
-WITH u AS ({_DEDUP_WEATHER_SQL}),
+WITH u AS ({DEDUP_WEATHER_SQL}),
 audit AS ({WEATHER_PAYLOAD_AUDIT_SQL}),
 ok AS (SELECT u.* FROM u JOIN audit a ON u.response_id = a.response_id WHERE a.reason = 'ok'),
 idx AS (SELECT ok.*, unnest(range(CAST(json_array_length(body, '$.daily.time') AS BIGINT))) AS i FROM ok)

@@ -2,16 +2,17 @@
 
 Landed response files are read as a file stream; each micro-batch is applied with `foreachBatch`:
 
-1. Every response gets a fingerprint of all its columns except the id. A registry table keeps, per
-   fingerprint, the lowest response id seen, so a response landed twice counts once under its lowest id,
+1. Every response gets a fingerprint of all its columns except the id. A registry table keeps, for each batch
+   and fingerprint, the lowest response id seen, so a response landed twice counts once under its lowest id,
    whichever copy arrives first.
 2. Invalid responses (by the payload audit) go to a quarantine folder, one sub-folder per batch.
 3. Valid responses are flattened to daily rows keyed by (trimmed city, upper-cased trimmed country, day).
 4. The months of the daily table that the batch touches are replaced by the merge of their rows and the
-   batch's rows: per key, the reading of the response with the latest fetch time, then the highest
-   (canonical) response id, wins. Other months are not read or written.
+   batch's rows. Per key, the readings with the latest fetch time stay. Other months are not read or written.
+5. Readers get one row per key. Of readings fetched at the same time, the one of the highest response id counts;
+   this is decided on reading, because a later copy can still lower an id.
 
-The merge result depends only on the set of responses seen, not on their arrival order or batching, so a
+The result depends only on the set of responses seen, not on their arrival order or batching, so a
 late response never overwrites a newer one and a replayed batch changes nothing. Progress lives in the
 stream's checkpoint, and each table version is committed atomically, so a restart resumes without loss
 or duplicates.
@@ -19,7 +20,7 @@ or duplicates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampNTZType
@@ -70,23 +71,15 @@ def _daily_rows(fingerprinted: DataFrame) -> DataFrame:
     )
 
 
-def _newest_per_key(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per key, the row of the response with the latest fetch time, then the highest canonical id."""
-    ids = registry.select("_fp", F.col("first_id").alias("_id"))
-    best = F.max(F.struct("fetched_at", "_id", "_fp", *WEATHER_MEASURES))
-    return (
-        rows.join(ids, "_fp")
-        .groupBy("date_key", "city", "country_code")
-        .agg(best.alias("b"))
-        .select(
-            "date_key",
-            "city",
-            "country_code",
-            *[F.col(f"b.{m}").alias(m) for m in WEATHER_MEASURES],
-            F.col("b.fetched_at").alias("fetched_at"),
-            F.col("b._fp").alias("_fp"),
-        )
-    )
+def _last_fetched(rows: DataFrame) -> DataFrame:
+    """Per key, all different readings with the latest fetch time."""
+    latest = F.max("fetched_at").over(Window.partitionBy("date_key", "city", "country_code"))
+    return rows.withColumn("_latest", latest).where("fetched_at = _latest").drop("_latest").distinct()
+
+
+def _registry(store: TableStore) -> PartitionedTable:
+    """Fingerprints with their lowest response id, one part for each batch; a replayed batch replaces its own."""
+    return PartitionedTable(store, REGISTRY, "_batch")
 
 
 def daily_store(store: TableStore) -> PartitionedTable:
@@ -103,10 +96,7 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     fp = _fingerprint(batch).persist()
     try:
         seen = fp.groupBy("_fp").agg(F.min("response_id").alias("first_id"))
-        if store.exists(REGISTRY):
-            seen = store.read(REGISTRY).unionByName(seen).groupBy("_fp").agg(F.min("first_id").alias("first_id"))
-        store.write(REGISTRY, seen)
-        registry = store.read(REGISTRY)
+        _registry(store).write(seen.withColumn("_batch", F.lit(batch_id)), [str(batch_id)])
 
         quarantine = landed.weather_quarantine(fp).drop("body", "_fp")
         quarantine.write.mode("overwrite").parquet(f"{store.table_dir(QUARANTINE)}/batch_id={batch_id}")
@@ -118,7 +108,7 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         if touched:
             daily = daily_store(store)
             current = daily.read(rows.schema, touched)
-            merged = _newest_per_key(current.unionByName(rows), registry).withColumn("_month", month)
+            merged = _last_fetched(current.unionByName(rows)).withColumn("_month", month)
             daily.write(merged, touched)
         rows.unpersist()
     finally:
@@ -126,10 +116,13 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
 
 
 def daily_table(store: TableStore) -> DataFrame:
-    """The keyed daily table with `loaded_from`, the canonical id of the response each reading came from."""
-    registry = store.read(REGISTRY).select("_fp", F.col("first_id").alias("loaded_from"))
-    rows = daily_store(store).read(DAILY_ROW_SCHEMA)
-    return rows.join(registry, "_fp").select(*DAILY_COLUMNS)
+    """The keyed daily table with `loaded_from`, the lowest id of the response each reading came from."""
+    ids = _registry(store).read("_fp string, first_id long").groupBy("_fp").agg(F.min("first_id").alias("loaded_from"))
+    best = F.max(F.struct("loaded_from", "fetched_at", *WEATHER_MEASURES)).alias("b")
+    rows = daily_store(store).read(DAILY_ROW_SCHEMA).join(ids, "_fp")
+    return rows.groupBy("date_key", "city", "country_code").agg(best).select("date_key", "city", "country_code", "b.*").select(
+        *DAILY_COLUMNS
+    )
 
 
 def start_weather_stream(

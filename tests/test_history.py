@@ -15,6 +15,7 @@ from skyledger.operators.declared_tests import DataTest, run_declared_tests
 from skyledger.plans import jobs
 from skyledger.sources.bronze import read_table
 from skyledger.sources.ingest import request_window
+from skyledger.sources.schemas import TABLE_SCHEMAS
 from skyledger.sources.table_store import TableStore
 
 DAY = dt.timedelta(days=1)
@@ -77,6 +78,20 @@ def test_second_refresh_changes_nothing(spark, tmp_path):
     assert first.exceptAll(second).isEmpty()
 
 
+def test_refresh_keeps_holidays_of_earlier_landings(spark, tmp_path):
+    # The second refresh finds no calendar at all, as if the earlier landings had been cleared.
+    later = str(tmp_path / "later")
+    for name, schema in TABLE_SCHEMAS.items():
+        rows = read_table(spark, data_dir("odd"), name)
+        rows = rows.limit(0) if name.startswith("holiday") else rows
+        rows.to(schema).write.parquet(f"{later}/{name}.parquet")
+    target = str(tmp_path / "history")
+    first = jobs.refresh_city_days(spark, data_dir("odd"), target)
+    second = jobs.refresh_city_days(spark, later, target)
+    assert first.where("is_holiday").count() > 0
+    assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
+
+
 def test_anomalies(days, places):
     found = {(r.city, r.country_code, r.year): r for r in history.seasonal_year_anomalies(days).collect()}
     assert len(found) == 9

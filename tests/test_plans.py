@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from conftest import data_dir
 
-from skyledger.operators import marts, staging, star, topk
+from skyledger.operators import marts, quality, staging, star, topk
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.bronze import read_holidays, read_weather
 
@@ -40,3 +40,14 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "PushedFilters: [IsNotNull(city), EqualTo(city,x)]" in text
     assert "ReadSchema: struct<time:timestamp_ntz,city:string>" in text
     assert "temperature_2m_max" not in text
+
+
+def test_quality_report_reads_the_fact_once_beside_the_marts(spark, monkeypatch):
+    wh = Warehouse.from_dir(spark, data_dir("sf0.001"))
+    folder = wh.fact.inputFiles()[0].split("/")[-2]
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        # The marts' totals took another scan, whose result is stored.
+        assert plan(quality.quality_report(wh.relations())).count(folder) == 1
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")

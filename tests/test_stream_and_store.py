@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
+import json
 import os
 import tempfile
 
@@ -11,6 +14,7 @@ from conftest import data_dir, rows_of
 from pyspark.sql import functions as F
 
 from skyledger.sources.bronze import read_table
+from skyledger.sources.schemas import WEATHER_LANDING, WEATHER_MEASURES
 from skyledger.sources.table_store import TableStore
 from skyledger.streaming import weather_stream
 
@@ -67,3 +71,21 @@ def test_failed_write_keeps_previous_table(spark):
     assert store.read("t").count() == 5
     store.write("t", spark.range(7))
     assert store.read("t").count() == 7
+
+
+def test_a_copy_that_lowers_an_id_changes_the_choice(spark, tmp_path):
+    # Made-up responses fetched at the same time; the third is a copy of the first.
+    at = dt.datetime(2026, 1, 20)
+
+    def landed(response, value):
+        arrays = {"time": ["2026-01-01"], **{m: [value] for m in WEATHER_MEASURES}}
+        row = (response, 1, 1, "York", "GB", 1.0, 1.0, "a", "b", 200, at, json.dumps({"daily": arrays}))
+        return spark.createDataFrame([row], WEATHER_LANDING)
+
+    arrivals = [landed(10, 1.0), landed(5, 2.0), landed(3, 1.0)]
+    for k, order in enumerate(itertools.permutations(arrivals)):
+        store = TableStore(spark, str(tmp_path / str(k)))
+        for batch_id, batch in enumerate(order):
+            weather_stream.apply_batch(store, batch, batch_id)
+        (day,) = weather_stream.daily_table(store).collect()
+        assert (day.loaded_from, day.temperature_2m_max) == (5, 2.0)

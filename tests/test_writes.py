@@ -63,7 +63,7 @@ def test_retention_keeps_every_row(spark, folder):
     target = fresh()
     archived = jobs.retention_archive(spark, folder, as_of=dt.date(2027, 1, 10), target=target).count()
     store = TableStore(spark, target)
-    assert archived == store.read("weather_archive").count() > 0
+    assert archived == jobs.weather_archive(spark, target).count() > 0
     assert store.read("weather").count() + archived == read_weather(spark, folder).count()
 
 
@@ -111,7 +111,7 @@ def test_running_retention_again_moves_nothing(spark, tmp_path):
     for _ in range(2):
         jobs.retention_archive(spark, data_dir("sf0.001"), as_of, str(tmp_path))
         store = TableStore(spark, str(tmp_path))
-        sizes.append((store.read("weather_archive").count(), store.read("weather").count()))
+        sizes.append((jobs.weather_archive(spark, str(tmp_path)).count(), store.read("weather").count()))
     assert sizes[0] == sizes[1] and sizes[0][0] > 0 and sum(sizes[0]) == source
 
 
@@ -128,3 +128,20 @@ def test_a_reading_that_is_no_number_fails(spark):
 
     with pytest.raises(Exception, match="NaN is no decimal"):
         spark.createDataFrame([(float("nan"),)], "x double").select(to_decimal_half_away("x", 5, 2)).collect()
+
+
+def test_retention_that_broke_off_archives_nothing_twice(spark, tmp_path, monkeypatch):
+    source = read_weather(spark, data_dir("sf0.001"))
+    for year in (2027, 2028, 2029):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr(TableStore, "write", broken_write)
+            jobs.retention_archive(spark, data_dir("sf0.001"), dt.date(year, 1, 1), str(tmp_path))
+        moved = jobs.retention_archive(spark, data_dir("sf0.001"), dt.date(year, 1, 1), str(tmp_path))
+        assert {r[0] for r in moved.selectExpr("year(time)").distinct().collect()} == {year - 6}
+        kept = TableStore(spark, str(tmp_path)).read("weather").unionByName(jobs.weather_archive(spark, str(tmp_path)))
+        assert kept.exceptAll(source).isEmpty() and source.exceptAll(kept).isEmpty()
+
+
+def broken_write(*_):
+    """A made-up failure between the writes of the archive and of the active table."""
+    raise RuntimeError
