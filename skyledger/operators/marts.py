@@ -129,24 +129,29 @@ def rain_category(rain: Column) -> Column:
     )
 
 
-def mart_extreme_weather_events(fact: DataFrame) -> DataFrame:
-    """Every holiday row with its rain category, wettest first (missing rain last)."""
-    return (
-        fact.where(F.col("is_holiday"))
-        .select(
-            "date_key",
-            "city",
-            "country_code",
-            "holiday_name",
-            F.col(RAIN).alias("precipitation_mm"),
-            F.col(TMAX).alias("max_temp_c"),
-            F.col(TMIN).alias("min_temp_c"),
-            rain_category(F.col(RAIN)).alias("rain_category"),
-        )
-        .orderBy(F.col("precipitation_mm").desc_nulls_last())
+def extreme_weather_events(fact: DataFrame) -> DataFrame:
+    """Every holiday row with its rain category."""
+    return fact.where(F.col("is_holiday")).select(
+        "date_key",
+        "city",
+        "country_code",
+        "holiday_name",
+        F.col(RAIN).alias("precipitation_mm"),
+        F.col(TMAX).alias("max_temp_c"),
+        F.col(TMIN).alias("min_temp_c"),
+        rain_category(F.col(RAIN)).alias("rain_category"),
     )
 
 
+def mart_extreme_weather_events(fact: DataFrame) -> DataFrame:
+    """Every holiday row with its rain category, wettest first (missing rain last).
+
+    Most days are dry, so the order goes on by day and location; otherwise one task would sort all dry days.
+    """
+    wettest_first = F.col("precipitation_mm").desc_nulls_last()
+    return extreme_weather_events(fact).orderBy(wettest_first, "date_key", "city", "country_code", "holiday_name")
+
+
 MARTS = {
     "mart_weather_summary": mart_weather_summary,
     "mart_per_holiday": mart_per_holiday,

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import marts, rollups, staging, star
-from skyledger.session import materialize
+from skyledger.session import drops, materialize
 from skyledger.sources.bronze import input_signature, read_holidays, read_weather
 
 BRONZE_TABLES = ("weather_obs", "holiday_obs")
@@ -40,7 +40,7 @@ class Warehouse:
         Within one session the same object is returned while the two input tables are unchanged (same
         sizes and modification times), so its built fact is shared by all reports over that folder.
         """
-        key = (id(spark), source_dir.rstrip("/"), input_signature(spark, source_dir, list(BRONZE_TABLES)))
+        key = (id(spark), drops(), source_dir.rstrip("/"), input_signature(spark, source_dir, list(BRONZE_TABLES)))
         wh = _BUILT.get(key)
         if wh is None:
             wh = cls(read_weather(spark, source_dir), read_holidays(spark, source_dir))

@@ -65,13 +65,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+#: Working tables that this process has written and not dropped, and how often it has dropped them.
+_working_tables: list[str] = []
+_drops = 0
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` once as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage, survives the loss of an executor, and lets later reports prune columns, push
-    filters down and plan joins by the table's real size.
+    filters down and plan joins by the table's real size. `drop_working_tables` frees the space.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    _working_tables.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_working_tables(spark: SparkSession) -> int:
+    """Delete all working tables that this process has written so far; returns their number.
+
+    Call it when the results of a run are stored or shown: DataFrames that were not computed until then may read
+    these tables and fail afterwards. Results written by the library's jobs are no working tables and stay.
+    """
+    global _drops
+    dropped = len(_working_tables)
+    while _working_tables:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_working_tables.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _drops += 1
+    return dropped
+
+
+def drops() -> int:
+    """How often the working tables were dropped, so that what rests on them isn't reused."""
+    return _drops

@@ -29,3 +29,16 @@ def test_usage_without_arguments():
     done = subprocess.run([sys.executable, "-m", "skyledger"], cwd=ROOT, capture_output=True, text=True, timeout=60)
     assert done.returncode == 2
     assert "python -m skyledger build" in done.stdout
+
+
+def test_the_whole_run_from_a_shell(tmp_path):
+    for command in ("run", "load"):
+        done = subprocess.run(
+            [sys.executable, "-m", "skyledger", command, data_dir("sf0.001"), str(tmp_path / command)],
+            cwd=ROOT,
+            capture_output=True,
+            text=True,
+            timeout=900,
+        )
+        assert done.returncode == 0, done.stderr[-2000:]
+        assert str(tmp_path / command) in done.stdout

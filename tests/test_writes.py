@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -12,6 +13,7 @@ from skyledger.operators import marts
 from skyledger.plans import jobs
 from skyledger.plans.build import layer_row_counts
 from skyledger.plans.warehouse import Warehouse
+from skyledger.session import drop_working_tables
 from skyledger.sources import ingest
 from skyledger.sources.bronze import read_table, read_weather
 from skyledger.sources.schemas import WEATHER_LANDING
@@ -145,3 +147,12 @@ def test_retention_that_broke_off_archives_nothing_twice(spark, tmp_path, monkey
 def broken_write(*_):
     """A made-up failure between the writes of the archive and of the active table."""
     raise RuntimeError
+
+
+def test_dropped_working_tables_are_built_again(spark, tmp_path):
+    before = jobs.holiday_effect(spark, data_dir("sf0.001")).collect()
+    stored = jobs.mart_weather_summary(spark, data_dir("sf0.001"), str(tmp_path))
+    folder = jobs.star_join(spark, data_dir("sf0.001")).inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]
+    assert os.path.isdir(folder)
+    assert drop_working_tables(spark) > 0 and not os.path.exists(folder)
+    assert stored.count() > 0 and rows_of(jobs.holiday_effect(spark, data_dir("sf0.001")).collect()) == rows_of(before)
