@@ -58,10 +58,7 @@ def _fingerprint(landing: DataFrame) -> DataFrame:
 
 def _daily_rows(fingerprinted: DataFrame) -> DataFrame:
     """Flatten the valid responses (with `_fp` and `fetched_at`) to keyed daily rows."""
-    rows = landed.weather_payload_rows(fingerprinted.drop("_fp")).join(
-        fingerprinted.select("response_id", "_fp", "fetched_at"), "response_id"
-    )
-    return rows.where(F.col("time").isNotNull()).select(
+    return landed.weather_payload_rows(fingerprinted, ["_fp", "fetched_at"]).where(F.col("time").isNotNull()).select(
         F.to_date("time").alias("date_key"),
         trim_spaces("city").alias("city"),
         country("country_code").alias("country_code"),
@@ -93,7 +90,9 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     Only the months the batch touches are read and rewritten, so a small late batch costs little however
     large the table has grown.
     """
-    fp = _fingerprint(batch).persist()
+    # A batch often is one file of few but long responses. Spread out, they are parsed side by side.
+    spread = batch.repartition(batch.sparkSession.sparkContext.defaultParallelism, "response_id")
+    fp = _fingerprint(spread).persist()
     try:
         seen = fp.groupBy("_fp").agg(F.min("response_id").alias("first_id"))
         _registry(store).write(seen.withColumn("_batch", F.lit(batch_id)), [str(batch_id)])
@@ -109,7 +108,7 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
             daily = daily_store(store)
             current = daily.read(rows.schema, touched)
             merged = _last_fetched(current.unionByName(rows)).withColumn("_month", month)
-            daily.write(merged, touched)
+            daily.write(merged.hint("rebalance", "_month"), touched)  # few files for each month
         rows.unpersist()
     finally:
         fp.unpersist()
