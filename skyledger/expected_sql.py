@@ -10,7 +10,7 @@ from skyledger.functions.sqltext import with_ctes
 from skyledger.plans import build, dashboards
 from skyledger.operators import insights, maintenance, marts, pivots, quality, raw, staging, star, topk
 from skyledger.sources import fetch, ingest, landing
-from skyledger.streaming import weather_stream
+from skyledger.streaming import summary_stream, weather_stream
 
 G = star.GOLD_CTES
 
@@ -98,6 +98,7 @@ def statements() -> dict[str, str]:
     out["publish_city_dashboards"] = with_ctes(marts_ctes, dashboards.PUBLISH_CITY_DASHBOARDS_SQL)
     out["ingest_request_plan"] = ingest.INGEST_REQUEST_PLAN_SQL
     out["stream_weather_landing"] = weather_stream.STREAM_WEATHER_LANDING_SQL
+    out["stream_weather_summary"] = summary_stream.STREAM_WEATHER_SUMMARY_SQL
     out["layer_row_counts"] = with_ctes(marts_ctes, build.LAYER_ROW_COUNTS_SQL)
     out["run_quality_tests"] = with_ctes(marts_ctes, quality.QUALITY_REPORT_SQL)
     out["holiday_ranking"] = with_ctes(

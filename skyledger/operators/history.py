@@ -43,14 +43,17 @@ def holiday_calendar(stg_holidays: DataFrame) -> DataFrame:
     return stg_holidays.where("holiday_name is not null").select("date_key", "country_code", "holiday_name").distinct()
 
 
+def without_negative_rain(current: DataFrame) -> DataFrame:
+    """Readings with negative rain as 0."""
+    return current.withColumn("precipitation_sum", F.when(F.col("precipitation_sum") < 0, 0.0).otherwise(F.col("precipitation_sum")))
+
+
 def city_days(current: DataFrame, calendar: DataFrame) -> DataFrame:
     """Current readings with negative rain as 0 and the sorted names of the day's holidays."""
     names = calendar.groupBy("date_key", "country_code").agg(F.array_sort(F.collect_set("holiday_name")).alias("names"))
-    rain = F.when(F.col("precipitation_sum") < 0, 0.0).otherwise(F.col("precipitation_sum"))
-    return current.join(names, ["date_key", "country_code"], "left").select(
+    return without_negative_rain(current).join(names, ["date_key", "country_code"], "left").select(
         *KEY,
-        *MEASURES[:2],
-        rain.alias("precipitation_sum"),
+        *MEASURES,
         F.col("names").isNotNull().alias("is_holiday"),
         F.coalesce("names", F.array().cast("array<string>")).alias("holiday_names"),
         "loaded_at",

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import history, insights, maintenance, marts, pivots, quality, raw, star, topk
+from skyledger.operators import climate, history, insights, maintenance, marts, pivots, quality, raw, star, topk
 from skyledger.operators import declared_tests as declared
 from skyledger.operators.staging import stg_holidays as clean_holidays
 from skyledger.plans import build, dashboards, incremental, serving
@@ -24,7 +24,7 @@ from skyledger.session import materialize
 from skyledger.sources.bronze import read_holidays, read_table, read_weather
 from skyledger.sources.schemas import TABLE_SCHEMAS, WEATHER_MEASURES
 from skyledger.sources.table_store import PartitionedTable, TableStore, run_folder
-from skyledger.streaming import weather_stream
+from skyledger.streaming import summary_stream, weather_stream
 
 #: Default day and time of a scheduled run.
 RUN_DAY, RUN_TS = dt.date(2026, 2, 14), dt.datetime(2026, 2, 15, 6)
@@ -627,6 +627,21 @@ def backfill_request_plan(
     )
 
 
+def suspect_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current readings that are impossible or implausible, one row for each reason."""
+    return climate.suspect_readings(history.latest(_new_readings(spark, source_dir)))
+
+
+def weather_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Heat waves, cold, dry and wet spells of each location with the holidays in them."""
+    return climate.weather_spells(_city_days(spark, source_dir))
+
+
+def location_climate_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The climate zone of each location by its own readings."""
+    return climate.location_climate_zones(history.without_negative_rain(history.latest(_new_readings(spark, source_dir))))
+
+
 def stream_weather_landing(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Stream the landed weather responses into the keyed daily table and return it after all input."""
     root = target or run_folder(spark, "weather-stream")
@@ -640,6 +655,13 @@ def stream_weather_landing(spark: SparkSession, source_dir: str, target: str | N
     )
 
 
+def stream_weather_summary(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Stream both feeds into the holiday and regular-day figures of each location; a later run resumes in `target`."""
+    root = target or run_folder(spark, "summary-stream")
+    known = read_holidays(spark, source_dir)
+    return summary_stream.run_summary_stream(spark, source_dir, f"{root}/tables", f"{root}/checkpoint", known)
+
+
 # Whole builds, serving and exports
 
 
@@ -688,6 +710,11 @@ def publish_city_dashboards(spark: SparkSession, source_dir: str, target: str |
     return dashboards.publish(store, dashboards.city_dashboards(_wh(spark, source_dir).fact))
 
 
+def published_figure_changes(spark: SparkSession, source_dir: str, load: str | None = None) -> DataFrame:
+    """What the load `load` (default: the newest) changed in the published dashboards."""
+    return dashboards.figure_changes(*_bronze(spark, source_dir), load)
+
+
 def bi_export(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Export the six BI tables to `target` (a JDBC URL or folder; default: a new run folder)."""
     weather, holidays = _bronze(spark, source_dir)

@@ -135,6 +135,10 @@ class PartitionedTable:
                 out[part] = max(names)
         return out
 
+    def values(self) -> set[str]:
+        """The values of the partition column that have been written."""
+        return {part.partition("=")[2] for part in self._versions()}
+
     def _paths(self, values: list[str] | None = None) -> list[str]:
         versions = self._versions()
         wanted = None if values is None else {f"{self.column}={v}" for v in values}

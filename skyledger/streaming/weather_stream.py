@@ -84,11 +84,11 @@ def daily_store(store: TableStore) -> PartitionedTable:
     return PartitionedTable(store, DAILY, "_month")
 
 
-def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> list[str]:
     """Apply one micro-batch of landed responses to the registry, quarantine and daily table.
 
     Only the months the batch touches are read and rewritten, so a small late batch costs little however
-    large the table has grown.
+    large the table has grown. Returns these months.
     """
     # A batch often is one file of few but long responses. Spread out, they are parsed side by side.
     spread = batch.repartition(batch.sparkSession.sparkContext.defaultParallelism, "response_id")
@@ -110,15 +110,19 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
             merged = _last_fetched(current.unionByName(rows)).withColumn("_month", month)
             daily.write(merged.hint("rebalance", "_month"), touched)  # few files for each month
         rows.unpersist()
+        return touched
     finally:
         fp.unpersist()
 
 
-def daily_table(store: TableStore) -> DataFrame:
-    """The keyed daily table with `loaded_from`, the lowest id of the response each reading came from."""
+def daily_table(store: TableStore, months: list[str] | None = None) -> DataFrame:
+    """The keyed daily table with `loaded_from`, the lowest id of the response each reading came from.
+
+    With `months` ('2026-01', ...), only their days are read.
+    """
     ids = _registry(store).read("_fp string, first_id long").groupBy("_fp").agg(F.min("first_id").alias("loaded_from"))
     best = F.max(F.struct("loaded_from", "fetched_at", *WEATHER_MEASURES)).alias("b")
-    rows = daily_store(store).read(DAILY_ROW_SCHEMA).join(ids, "_fp")
+    rows = daily_store(store).read(DAILY_ROW_SCHEMA, months).join(ids, "_fp")
     return rows.groupBy("date_key", "city", "country_code").agg(best).select("date_key", "city", "country_code", "b.*").select(
         *DAILY_COLUMNS
     )
