@@ -129,11 +129,11 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     kind `random` comes last and may cover a span of another kind. Matches of one kind never overlap. A
     null or empty text has none. A column named secrets is replaced.
     """
-    docs = docs.drop("secrets")
     text = F.coalesce("text", F.lit(""))
     forms = {**PATTERNS, "random": TOKEN}
+    # The input's columns travel as one, so that their names can't clash with those used here.
     found = docs.select(
-        *docs.columns, *[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"_found_{k}") for k, p in forms.items()]
+        F.struct(*docs.drop("secrets").columns).alias("row"), "text", *[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"_found_{k}") for k, p in forms.items()]
     )
     spans = found.withColumns({f"_{k}": _spans(text, F.col(f"_found_{k}"), p) for k, p in forms.items()})
     tested = spans.withColumns(
@@ -152,7 +152,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     sorted_spans.append(of_kind(_discoveries(F.col("_random")), len(PATTERNS)))
     names = F.array(*[F.lit(k) for k in forms])
     return tested.withColumn("_all", F.array_sort(F.concat(*sorted_spans))).select(
-        *docs.columns,
+        "row.*",
         F.transform(
             "_all",
             lambda s: F.struct(s["start"].alias("start"), F.get(names, s["kind"]).alias("kind"), s["end"].alias("end")),

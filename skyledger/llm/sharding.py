@@ -18,7 +18,7 @@ _ROUNDS, _WALK = 6, 16
 
 
 def row_numbers(docs: DataFrame, rows: int) -> DataFrame:
-    """`docs` with a gapless `row_number` from 0, the same on every run and for every partitioning.
+    """The rows of `docs`, each as one struct `row`, with a gapless `row_number` from 0, the same on every run and for every partitioning.
 
     Rows are numbered within buckets of their content's hash; each bucket starts where the one before
     ends. Only rows equal in all columns can trade places.
@@ -32,7 +32,7 @@ def row_numbers(docs: DataFrame, rows: int) -> DataFrame:
     return (
         held.withColumn("within", within)
         .join(sizes.select("bucket", before.alias("before")), "bucket")
-        .select("row.*", (F.col("before") + F.col("within") - 1).alias("row_number"))
+        .select("row", (F.col("before") + F.col("within") - 1).alias("row_number"))
     )
 
 
@@ -73,11 +73,11 @@ def shard_rows(docs: DataFrame, shards: int, seed: int) -> DataFrame:
     Numbers of rows in two shards differ by one at most. Null values and repeated rows are rows like any
     other. Columns named shard or slot are replaced; an empty table stays empty.
     """
-    docs = docs.drop("shard", "slot", "row_number")
+    docs = docs.drop("shard", "slot")
     rows = docs.count()
     place = permuted(F.col("row_number"), rows, seed)
     return row_numbers(docs, rows).withColumn("row_number", place).select(
-        *docs.columns,
+        "row.*",
         (F.col("row_number") % shards).cast("int").alias("shard"),
         ((F.col("row_number") - F.col("row_number") % shards) / shards).cast("long").alias("slot"),
     )
