@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from conftest import data_dir
 
+from skyledger import session
 from skyledger.operators import marts, quality, staging, star, topk
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.bronze import read_holidays, read_weather
@@ -51,3 +52,17 @@ def test_quality_report_reads_the_fact_once_beside_the_marts(spark, monkeypatch)
         assert plan(quality.quality_report(wh.relations())).count(folder) == 1
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_a_task_reads_a_bounded_part_of_a_table(spark, tmp_path):
+    weather = read_weather(spark, data_dir("sf0.001"))
+    weather.repartition(6).write.parquet(str(tmp_path / "weather_obs.parquet"))
+    name = "spark.sql.files.maxPartitionBytes"
+    try:
+        spark.conf.set(name, "128m")
+        assert int(read_weather(spark, str(tmp_path)).sparkSession.conf.get(name)) == session.SCAN_BYTES
+        spark.conf.set(name, "1k")  # a lower setting stays, and is enough for one file a task at most
+        assert read_weather(spark, str(tmp_path)).rdd.getNumPartitions() >= 6
+        assert spark.conf.get(name) == "1k"
+    finally:
+        spark.conf.unset(name)
