@@ -23,6 +23,13 @@ def test_holiday_join_is_broadcast(spark):
     assert "SortMergeJoin" not in text
 
 
+def test_fact_rows_stay_in_place_when_joined_with_dimensions(spark):
+    wh = Warehouse.from_dir(spark, data_dir("sf0.001"))
+    text = plan(star.fact_rows(wh.silver, wh.dim_location, wh.dim_holiday))
+    assert text.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in text and "hashpartitioning" not in text
+
+
 def test_marts_have_no_single_partition_window(spark):
     wh = Warehouse.from_dir(spark, data_dir("sf0.01"))
     for build in marts.MARTS.values():
