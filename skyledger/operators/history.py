@@ -32,9 +32,13 @@ def readings(rows: DataFrame, loaded_at: str, response_id: Column) -> DataFrame:
 
 
 def latest(found: DataFrame) -> DataFrame:
-    """The reading of each key that was loaded last, as a whole; then the highest response, then values."""
+    """The reading of each key that was loaded last, as a whole; then the highest response, then values.
+
+    The readings of a location are brought together first. So the tasks that read or parse them have nothing to sort,
+    and what is done for each location afterwards finds its days in one place.
+    """
     order = ["loaded_at", "response_id", *MEASURES]
-    newest = found.groupBy(*KEY).agg(F.max(F.struct(*order)).alias("newest"))
+    newest = found.repartition(*PLACE).groupBy(*KEY).agg(F.max(F.struct(*order)).alias("newest"))
     return newest.select(*KEY, "newest.*")
 
 

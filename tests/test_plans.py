@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from skyledger import session
-from skyledger.operators import marts, quality, staging, star, topk
+from skyledger.operators import history, marts, quality, staging, star, topk
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.bronze import read_holidays, read_weather
 
@@ -73,3 +74,10 @@ def test_a_task_reads_a_bounded_part_of_a_table(spark, tmp_path):
         assert spark.conf.get(name) == "1k"
     finally:
         spark.conf.unset(name)
+
+
+def test_days_of_a_location_are_shuffled_once(spark):
+    rows = history.readings(read_weather(spark, data_dir("sf0.001")), "_ingested_at", F.lit(None))
+    text = plan(history.seasonal_year_anomalies(history.latest(rows)))
+    assert text.count("Exchange hashpartitioning") == 1
+    assert "SortAggregate" not in text[text.index("Exchange hashpartitioning") :]
