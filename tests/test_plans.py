@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skyledger import session
 from skyledger.operators import history, marts, quality, staging, star, topk
 from skyledger.plans.warehouse import Warehouse
-from skyledger.sources.bronze import read_holidays, read_weather
+from skyledger.sources.bronze import read_holidays, read_table, read_weather
+from skyledger.sources.landing import weather_payload_rows
 
 
 def plan(df) -> str:
@@ -81,3 +82,8 @@ def test_days_of_a_location_are_shuffled_once(spark):
     text = plan(history.seasonal_year_anomalies(history.latest(rows)))
     assert text.count("Exchange hashpartitioning") == 1
     assert "SortAggregate" not in text[text.index("Exchange hashpartitioning") :]
+
+
+def test_landed_responses_are_spread_before_they_are_parsed(spark):
+    text = plan(weather_payload_rows(read_table(spark, data_dir("sf0.001"), "weather_landing")))
+    assert "Exchange hashpartitioning(response_id" in text[text.index("Generate inline") :]
