@@ -6,7 +6,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from skyledger import session
-from skyledger.operators import history, marts, quality, staging, star, topk
+from skyledger.operators import history, maintenance, marts, quality, staging, star, topk
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.bronze import read_holidays, read_table, read_weather
 from skyledger.sources.landing import weather_payload_rows
@@ -87,3 +87,9 @@ def test_days_of_a_location_are_shuffled_once(spark):
 def test_landed_responses_are_spread_before_they_are_parsed(spark):
     text = plan(weather_payload_rows(read_table(spark, data_dir("sf0.001"), "weather_landing")))
     assert "Exchange hashpartitioning(response_id" in text[text.index("Generate inline") :]
+
+
+def test_tasks_that_read_weather_do_not_sort_it(spark):
+    text = plan(maintenance.latest_weather_readings(read_weather(spark, data_dir("sf0.001"))))
+    assert "SortAggregate" in text
+    assert "Sort" not in text[text.index("Exchange hashpartitioning") :]
